@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,10 +77,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local runs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the given inputs' file names, sizes and modification times.
+
+    Run folders are keyed by it, so results of an earlier run are reused only
+    when the inputs are unchanged.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for p in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            digest.update(f"{p}:missing".encode())
+            continue
+        it = fs.listFiles(hpath, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode())
+    return digest.hexdigest()[:16]
