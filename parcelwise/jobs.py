@@ -451,3 +451,96 @@ def delivered_orders_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_delivered_orders_stream(
         spark, table_path(input_dir, "store_orders"), f"{folder}/table", f"{folder}/checkpoint"
     )
+
+
+_FEATURES_VALUES = ", ".join(f"('{c}', {i})" for i, c in enumerate(fp.NUMERIC_FEATURES))
+_FIT_FEATURES = (f"(SELECT * FROM ({fp.ORDER_FEATURES_SQL}) x "
+                 f"WHERE order_purchase_timestamp < TIMESTAMP '{FIT_CUTOFF}')")
+_FIT_LONG = " UNION ALL ".join(
+    f"SELECT order_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM {_FIT_FEATURES} f"
+    for c in fp.NUMERIC_FEATURES
+)
+
+IMPUTE_MEDIAN_SQL = f"""
+SELECT feature, median(value) AS median FROM ({_FIT_LONG}) l WHERE value IS NOT NULL GROUP BY feature
+"""
+
+STANDARDIZE_SQL = f"""
+WITH l AS ({_FIT_LONG}), med AS ({IMPUTE_MEDIAN_SQL}), s AS (
+  SELECT l.feature, avg(coalesce(l.value, med.median)) AS mean,
+         stddev_pop(coalesce(l.value, med.median)) AS std
+  FROM l JOIN med ON l.feature = med.feature GROUP BY l.feature)
+SELECT feature, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS scale FROM s
+"""
+
+BALANCED_WEIGHTS_SQL = f"""
+WITH c AS (SELECT on_time, count(*) AS n FROM {_FIT_FEATURES} f GROUP BY on_time)
+SELECT CAST(on_time AS INTEGER) AS on_time, n,
+       CAST((SELECT sum(n) FROM c) AS DOUBLE) / ((SELECT count(*) FROM c) * n) AS weight
+FROM c
+"""
+
+IMPUTE_CONSTANT_SQL = f"""
+SELECT order_id, coalesce(payment_type, 'missing') AS payment_type,
+       coalesce(customer_zip_code_prefix, 'missing') AS customer_zip_code_prefix
+FROM ({fp.MODEL_FRAME_SQL}) m
+"""
+
+_FIT_CATEGORIES = f"""
+SELECT feature, category, CAST(row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS INTEGER) AS slot
+FROM (
+  SELECT DISTINCT 'payment_type' AS feature, coalesce(payment_type, 'missing') AS category FROM {_FIT_FEATURES} f
+  UNION
+  SELECT DISTINCT 'customer_zip_code_prefix', coalesce(CAST(customer_zip_code_prefix AS VARCHAR), 'missing')
+  FROM {_FIT_FEATURES} f
+) d
+"""
+
+ONE_HOT_SQL = f"""
+WITH a AS (
+  SELECT order_id, 'payment_type' AS feature, payment_type AS v FROM ({IMPUTE_CONSTANT_SQL}) x
+  UNION ALL
+  SELECT order_id, 'customer_zip_code_prefix', customer_zip_code_prefix FROM ({IMPUTE_CONSTANT_SQL}) x
+), c AS ({_FIT_CATEGORIES})
+SELECT a.order_id, a.feature, c.category, c.slot
+FROM a LEFT JOIN c ON a.feature = c.feature AND a.v = c.category
+"""
+
+PREPROCESS_SQL = f"""
+WITH feats(feature, idx) AS (VALUES {_FEATURES_VALUES}),
+stats AS ({STANDARDIZE_SQL}),
+med AS ({IMPUTE_MEDIAN_SQL}),
+kept AS (
+  SELECT f.feature, CAST(row_number() OVER (ORDER BY f.idx) - 1 AS INTEGER) AS position
+  FROM feats f JOIN med m ON f.feature = m.feature
+),
+k AS (SELECT count(*) AS k FROM kept),
+npay AS (SELECT count(*) AS n FROM ({_FIT_CATEGORIES}) c WHERE feature = 'payment_type'),
+apply_long AS (
+  {" UNION ALL ".join(f"SELECT order_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM ({fp.MODEL_FRAME_SQL}) m"
+                      for c in fp.NUMERIC_FEATURES)}
+),
+oh AS ({ONE_HOT_SQL})
+SELECT a.order_id, kept.position, (coalesce(a.value, med.median) - stats.mean) / stats.scale AS value
+FROM apply_long a JOIN kept ON a.feature = kept.feature JOIN med ON a.feature = med.feature
+JOIN stats ON a.feature = stats.feature
+UNION ALL
+SELECT oh.order_id,
+       CAST((SELECT k FROM k) + CASE WHEN oh.feature = 'payment_type' THEN 0 ELSE (SELECT n FROM npay) END
+            + oh.slot AS INTEGER),
+       1.0
+FROM oh WHERE oh.slot IS NOT NULL
+"""
+
+SPLIT_SIZES_SQL = f"""
+WITH c AS (SELECT on_time, count(*) AS nc FROM ({fp.MODEL_FRAME_SQL}) m GROUP BY on_time),
+t AS (SELECT sum(nc) AS n, CAST(ceil(sum(nc) * 0.2) AS BIGINT) AS n_test FROM c),
+q AS (SELECT c.on_time, c.nc, (t.n - t.n_test) * c.nc // t.n AS base, ((t.n - t.n_test) * c.nc) % t.n AS rem,
+             t.n - t.n_test AS n_train FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, on_time) AS rk,
+             n_train - sum(base) OVER () AS leftover FROM q),
+tr AS (SELECT on_time, nc, base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS n_train_c FROM r)
+SELECT 'train' AS split, CAST(on_time AS INTEGER) AS on_time, CAST(n_train_c AS BIGINT) AS n_rows FROM tr
+UNION ALL
+SELECT 'test', CAST(on_time AS INTEGER), CAST(nc - n_train_c AS BIGINT) FROM tr
+"""

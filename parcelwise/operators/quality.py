@@ -70,3 +70,31 @@ def _copies(table: DataFrame, name: str) -> DataFrame:
     """
     per_row = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_c"))
     return _rule(per_row, name, "exact_copy", F.sum(F.col("_c") - 1))
+
+
+def _quality_sql() -> str:
+    parts = []
+    for t in TABLES:
+        cols = ", ".join(f.name for f in SCHEMAS[t].fields)
+        parts.append(f"SELECT '{t}' AS table_name, 'exact_copy' AS rule, "
+                     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {t}) d) "
+                     f"AS n_violations")
+    for t in KEY_RULE_TABLES:
+        key = SCHEMAS[t].fields[0].name
+        cols = ", ".join(f.name for f in SCHEMAS[t].fields)
+        d = f"(SELECT DISTINCT {cols} FROM {t})"
+        parts.append(f"SELECT '{t}', 'null_key', (SELECT count(*) FROM {d} d WHERE {key} IS NULL)")
+        parts.append(f"SELECT '{t}', 'repeated_key', (SELECT coalesce(sum(k), 0) FROM (SELECT {key}, count(*) AS k "
+                     f"FROM {d} d WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1) r)")
+    for child, col, parent, pcol in REFERENCES:
+        cols = ", ".join(f.name for f in SCHEMAS[child].fields)
+        parts.append(f"SELECT '{child}', 'orphan_{col}', (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {child}) d "
+                     f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL))")
+    cond = " OR ".join(f"coalesce({c} < order_purchase_timestamp, false)" for c in LATER_THAN_PURCHASE)
+    parts.append(f"SELECT 'store_orders', 'time_before_purchase', (SELECT count(*) FROM "
+                 f"(SELECT DISTINCT * FROM store_orders) d WHERE {cond})")
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT table_name, rule, CAST(n_violations AS BIGINT) AS n_violations FROM (\n{body}\n) q"
+
+
+INPUT_QUALITY_REPORT_SQL = _quality_sql()

@@ -4,8 +4,9 @@ import pytest
 from compare import assert_same
 
 from parcelwise import jobs
-from parcelwise.operators import baskets, customers, geo, orders, payments
+from parcelwise.operators import baskets, customers, geo, orders, payments, quality
 from parcelwise.plans import features, rules
+from parcelwise.sources import catalog
 
 CASES = {
     "order_features": (jobs.feature_table, features.ORDER_FEATURES_SQL),
@@ -47,6 +48,15 @@ CASES = {
     "metrics_csv_sink": (jobs.metrics_csv_sink, rules.MODEL_COMPARISON_SQL),
     "evaluation_table_sink": (jobs.evaluation_table_sink, rules.EVALUATION_TABLE_COUNTS_SQL),
     "delivered_orders_stream": (jobs.delivered_orders_stream, orders.ON_TIME_LABEL_SQL),
+    "split_sizes": (jobs.split_sizes, jobs.SPLIT_SIZES_SQL),
+    "impute_median": (jobs.impute_median, jobs.IMPUTE_MEDIAN_SQL),
+    "standardize": (jobs.standardize, jobs.STANDARDIZE_SQL),
+    "balanced_weights": (jobs.balanced_weights, jobs.BALANCED_WEIGHTS_SQL),
+    "impute_constant": (jobs.impute_constant, jobs.IMPUTE_CONSTANT_SQL),
+    "one_hot": (jobs.one_hot, jobs.ONE_HOT_SQL),
+    "preprocess": (jobs.preprocess, jobs.PREPROCESS_SQL),
+    "load_catalog": (jobs.load_catalog, catalog.LOAD_CATALOG_SQL),
+    "input_quality_report": (jobs.input_quality_report, quality.INPUT_QUALITY_REPORT_SQL),
 }
 
 
@@ -57,7 +67,8 @@ def test_matches_reference_sql(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["order_features", "payment_profile", "basket_profile", "item_routes",
-                                  "customer_history", "roc_curve_thinned", "model_comparison"])
+                                  "customer_history", "roc_curve_thinned", "model_comparison",
+                                  "input_quality_report", "preprocess", "split_sizes"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), sql, odd)
