@@ -18,9 +18,12 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     so the one exchange that removes copies also co-locates every order for
     the order-keyed joins that follow: copies share their ``order_id``, and a
     hash partitioning on a subset of the grouping columns satisfies the
-    aggregate.
+    aggregate.  Rows without an ``order_id`` cannot be keyed and are left out;
+    stating that filter here keeps the order-keyed uses of the orders
+    identical, so Spark reuses one exchange for them.
     """
-    return orders.repartition(ORDER_KEY).dropDuplicates()
+    keyed = orders.where(F.col(ORDER_KEY).isNotNull())
+    return keyed.repartition(ORDER_KEY).dropDuplicates()
 
 
 def delivered_orders(orders: DataFrame) -> DataFrame:

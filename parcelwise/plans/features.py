@@ -6,12 +6,12 @@ Plan shape (exchanges in brackets):
 * payments [order_id] -> payment profile, joined to the orders without a shuffle
 * per customer [customer_id]: delivered-order history (partial-aggregated),
   joined with the customer's zip prefix and location; each delivered order
-  picks its customer's row up in one shuffle join and is brought back to
-  ``order_id`` once [order_id]
-* order lines [order_id] -> inner-joined to those delivered-order rows (lines
-  of undelivered orders are dropped before the product and seller joins),
-  then products and seller positions, distance, and one aggregation per order
-* final assembly: order-keyed left joins of co-partitioned inputs
+  picks its customer's row up in one join of narrow (order, customer) rows
+* order lines [order_id] -> product attributes and seller positions, then
+  every delivered order left-joins its lines [order_id] and one aggregation
+  per order yields the basket, the mean distance and the customer columns
+  (lines of undelivered orders find no order and drop out)
+* final assembly: an order-keyed join of co-partitioned inputs
 
 Zip centroids have at most one row per zip prefix, and products and sellers
 are dimension tables: Spark broadcasts them while their measured size is
@@ -26,7 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions import great_circle_km, zip_category
-from parcelwise.operators.baskets import attach_products, basket_aggregates, distinct_items, with_volume
+from parcelwise.operators.baskets import (
+    BASKET_COLUMNS,
+    attach_products,
+    basket_aggregates,
+    distinct_items,
+    with_volume,
+)
 from parcelwise.operators.customers import history_from_paid_orders
 from parcelwise.operators.geo import customer_locations, seller_locations, zip_centroids
 from parcelwise.operators.orders import delivered_orders, with_delivery_label, with_time_features
@@ -129,29 +135,26 @@ def order_features(tables: Mapping[str, DataFrame]) -> DataFrame:
         "customer_id", "customer_zip_code_prefix", "customer_lat", "customer_lng"
     )
     per_customer = history.join(places, "customer_id", "left")
-    buyer = (
-        orders.select("order_id", "customer_id")
-        .join(per_customer, "customer_id", "left")
-        .drop("customer_id")
-        .repartition("order_id")
-    )
+    buyer = orders.select("order_id", "customer_id").join(per_customer, "customer_id", "left").drop("customer_id")
 
     lines = distinct_items(tables["order_items"]).select("order_id", "product_id", "seller_id")
-    lines = lines.join(buyer.select("order_id", "customer_lat", "customer_lng"), "order_id", "inner")
     lines = attach_products(lines, tables["products"])
     lines = lines.join(seller_locations(tables["sellers"], centroids), "seller_id", "left")
-    lines = with_volume(lines).withColumn(
+    lines = with_volume(lines).withColumn("_line", F.lit(True))
+    routed = buyer.join(lines, "order_id", "left").withColumn(
         "dist_km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     )
-    baskets = lines.groupBy("order_id").agg(
-        *basket_aggregates(), F.avg("dist_km").alias("avg_seller_customer_km")
+    per_order = routed.groupBy("order_id").agg(
+        *basket_aggregates(),
+        F.avg("dist_km").alias("avg_seller_customer_km"),
+        F.max("_line").alias("_has_lines"),
+        *[F.first(c).alias(c) for c in ("customer_zip_code_prefix", "customer_n_orders", "customer_avg_ticket")],
     )
+    per_order = per_order.withColumns(
+        {c: F.when(F.col("_has_lines"), F.col(c)) for c in BASKET_COLUMNS}
+    ).drop("_has_lines")
 
-    assembled = (
-        paid.join(baskets, "order_id", "left")
-        .join(buyer.select("order_id", "customer_zip_code_prefix", "customer_n_orders", "customer_avg_ticket"),
-              "order_id", "left")
-    )
+    assembled = paid.join(per_order, "order_id", "left")
     return assembled.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in FEATURE_COLUMNS])
 
 
