@@ -431,8 +431,9 @@ def delivery_model_run(
         return spark.createDataFrame([], schema)
     config = config or ExperimentConfig()
     out = output_dir or run_folder(spark, input_dir, "delivery_model_run", config.key())
+    fits = f"{out}/fits" if output_dir else run_folder(spark, input_dir, "experiments", config.key())
     features_path = write_order_features(spark, input_dir, f"{out}/order_features")
-    exp = Experiment(spark, spark.read.parquet(features_path), f"{out}/fits", config)
+    exp = Experiment(spark, spark.read.parquet(features_path), fits, config)
     preds = exp.test_predictions().withColumnRenamed(fp.LABEL, "label")
     write_partitioned(preds, f"{out}/test_predictions")
     write_evaluation_tables(preds, f"{out}/evaluation")
