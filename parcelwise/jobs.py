@@ -169,9 +169,17 @@ def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return fp.order_features(_cat(spark, input_dir))
 
 
+#: Version of the feature logic; part of the written feature table's folder name.
+FEATURES_VERSION = "1"
+
+
+def feature_table_path(spark: SparkSession, input_dir: str) -> str:
+    return run_folder(spark, input_dir, f"order_features_v{FEATURES_VERSION}")
+
+
 def write_order_features(spark: SparkSession, input_dir: str, path: str | None = None) -> str:
     """Write the feature table, replacing any earlier copy; returns its path."""
-    target = path or run_folder(spark, input_dir, "order_features")
+    target = path or feature_table_path(spark, input_dir)
     feature_table(spark, input_dir).write.mode("overwrite").parquet(target)
     return target
 
@@ -181,6 +189,19 @@ def order_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(write_order_features(spark, input_dir))
 
 
+def materialized_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The written feature table for jobs that read the features several times.
+
+    It is written once per input fingerprint and feature version and then
+    read back, so a multi-pass job (fitting, splitting) scans Parquet instead
+    of re-running the feature plan for every pass.
+    """
+    target = feature_table_path(spark, input_dir)
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        write_order_features(spark, input_dir, target)
+    return spark.read.parquet(target)
+
+
 def model_frame(spark: SparkSession, input_dir: str) -> DataFrame:
     return fp.model_frame(feature_table(spark, input_dir))
 
@@ -236,7 +257,7 @@ def roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def roc_curve_thinned(spark: SparkSession, input_dir: str) -> DataFrame:
-    return metrics.thin_roc_curve(roc_curve(spark, input_dir))
+    return metrics.thinned_roc_curve(fixed_scores(spark, input_dir))
 
 
 def rule_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -290,7 +311,7 @@ def input_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # -- preparation (fit rows: purchases before the cut-off) ---------------------
 def _fit_and_apply(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    feats = feature_table(spark, input_dir)
+    feats = materialized_features(spark, input_dir)
     cutoff = F.lit(FIT_CUTOFF).cast("timestamp_ntz")
     fit = fp.model_frame(feats.where(F.col("order_purchase_timestamp") < cutoff))
     return fit, fp.model_frame(feats)
@@ -350,7 +371,7 @@ def balanced_weights(spark: SparkSession, input_dir: str) -> DataFrame:
 def _experiment(spark: SparkSession, input_dir: str, config: ExperimentConfig | None = None) -> Experiment:
     config = config or ExperimentConfig()
     folder = run_folder(spark, input_dir, "experiments", config.key())
-    return Experiment(spark, feature_table(spark, input_dir), folder, config)
+    return Experiment(spark, materialized_features(spark, input_dir), folder, config)
 
 
 def stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:

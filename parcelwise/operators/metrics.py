@@ -129,19 +129,27 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: S
     return agg.select(*by, auc.cast("double").alias("roc_auc"))
 
 
-def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct score: counts and rates of rows scored at least that high, plus the origin."""
-    points = _score_counts(scored, label, score, by).withColumn("_desc", -F.col("threshold"))
-    ranked = running_totals(points, "_desc", ["pos", "neg"], by=by)
-    totals = points.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    curve = ranked.select(
+def _curve_points(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+    """One row per distinct score: ``threshold, fp, tp`` and its 1-based number ``_i`` from the top."""
+    points = _score_counts(scored, label, score, by).withColumn("_desc", -F.col("threshold")).withColumn(
+        "_one", F.lit(1)
+    )
+    ranked = running_totals(points, "_desc", ["pos", "neg", "_one"], by=by)
+    return ranked.select(
         *by, "threshold",
         (F.col("neg_before") + F.col("neg")).cast("bigint").alias("fp"),
         (F.col("pos_before") + F.col("pos")).cast("bigint").alias("tp"),
+        (F.col("_one_before") + 1).cast("bigint").alias("_i"),
     )
+
+
+def _with_rates(curve: DataFrame, scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+    """Add the origin row per group and the false- and true-positive rates."""
+    y = F.col(label)
+    totals = scored.groupBy(*by).agg(F.count_if(y == 1).alias("_P"), F.count_if(y == 0).alias("_N"))
     origin = totals.select(*by, F.lit(None).cast("double").alias("threshold"),
                            F.lit(0).cast("bigint").alias("fp"), F.lit(0).cast("bigint").alias("tp"))
-    full = curve.unionByName(origin)
+    full = curve.select(*by, "threshold", "fp", "tp").unionByName(origin)
     joined = full.join(F.broadcast(totals), list(by)) if by else _with_totals(full, totals)
     return joined.select(
         *by, "threshold", "fp", "tp",
@@ -150,25 +158,28 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", by:
     )
 
 
+def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct score: counts and rates of rows scored at least that high, plus the origin."""
+    return _with_rates(_curve_points(scored, label, score, by), scored, label, by)
+
+
 def _with_totals(curve: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the single-row class totals to every curve row through a constant key."""
     key = "_one"
     return curve.withColumn(key, F.lit(1)).join(F.broadcast(totals.withColumn(key, F.lit(1))), key).drop(key)
 
 
-def thin_roc_curve(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Drop interior ROC points whose step in equals their step out; keep ends and the origin.
+def thinned_roc_curve(
+    scored: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()
+) -> DataFrame:
+    """The ROC curve without interior points whose step in equals their step out; ends and origin kept.
 
-    Points are numbered in descending-threshold order with an exact running
-    count, and each point meets its neighbours through equi-joins on the
-    number, so no global window is needed.
+    Points are numbered in descending-threshold order by the same exact
+    running count that builds the curve, and each point meets its
+    neighbours through equi-joins on the number, so no global window is needed.
     """
     by = list(by)
-    pts = curve.where(F.col("threshold").isNotNull()).withColumn("_one", F.lit(1)).withColumn(
-        "_desc", -F.col("threshold")
-    )
-    pts = running_totals(pts, "_desc", ["_one"], by=by).withColumn("_i", F.col("_one_before") + 1)
-    pts = pts.drop("_one", "_one_before", "_desc")
+    pts = _curve_points(scored, label, score, by)
     prev = pts.select(*by, (F.col("_i") + 1).alias("_i"), F.col("fp").alias("_pfp"), F.col("tp").alias("_ptp"))
     nxt = pts.select(*by, (F.col("_i") - 1).alias("_i"), F.col("fp").alias("_nfp"), F.col("tp").alias("_ntp"))
     joined = pts.join(prev, [*by, "_i"], "left").join(nxt, [*by, "_i"], "left")
@@ -176,8 +187,7 @@ def thin_roc_curve(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         (F.col("_ptp") - 2 * F.col("tp") + F.col("_ntp")) != 0
     )
     keep = F.col("_pfp").isNull() | F.col("_nfp").isNull() | turn
-    kept = joined.where(keep).select(*curve.columns)
-    return kept.unionByName(curve.where(F.col("threshold").isNull()))
+    return _with_rates(joined.where(keep), scored, label, by)
 
 
 def model_metrics(

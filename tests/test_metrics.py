@@ -38,7 +38,7 @@ def test_auc_and_curve(scored):
     curve = metrics.roc_curve(scored).collect()
     pts = sorted((r["fp"], r["tp"]) for r in curve)
     assert pts == [(0, 0), (0, 1), (1, 2), (1, 3), (1, 4), (1, 5), (2, 5), (3, 5)]
-    thin = sorted((r["fp"], r["tp"]) for r in metrics.thin_roc_curve(metrics.roc_curve(scored)).collect())
+    thin = sorted((r["fp"], r["tp"]) for r in metrics.thinned_roc_curve(scored).collect())
     assert thin == [(0, 0), (0, 1), (1, 2), (1, 5), (3, 5)]
 
 
