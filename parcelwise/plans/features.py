@@ -7,11 +7,13 @@ Plan shape (exchanges in brackets):
 * per customer [customer_id]: delivered-order history (partial-aggregated),
   joined with the customer's zip prefix and location; each delivered order
   picks its customer's row up in one join of narrow (order, customer) rows
-* order lines [order_id] -> product attributes and seller positions, then
-  every delivered order left-joins its lines [order_id] and one aggregation
-  per order yields the basket, the mean distance and the customer columns
-  (lines of undelivered orders find no order and drop out)
-* final assembly: an order-keyed join of co-partitioned inputs
+* order lines [order_id] -> with product attributes, one aggregation per
+  order gives the basket profile; with seller positions, lines are counted
+  per (order, seller position) before they meet the order's customer
+  position [order_id], so however many lines an order has, the join and the
+  distance average see at most one row per distinct seller position
+* final assembly: order-keyed left joins of co-partitioned inputs; lines and
+  payments of orders that were never delivered find no order and drop out
 
 Zip centroids have at most one row per zip prefix, and products and sellers
 are dimension tables: Spark broadcasts them while their measured size is
@@ -27,7 +29,6 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions import great_circle_km, zip_category
 from parcelwise.operators.baskets import (
-    BASKET_COLUMNS,
     attach_products,
     basket_aggregates,
     distinct_items,
@@ -138,23 +139,21 @@ def order_features(tables: Mapping[str, DataFrame]) -> DataFrame:
     buyer = orders.select("order_id", "customer_id").join(per_customer, "customer_id", "left").drop("customer_id")
 
     lines = distinct_items(tables["order_items"]).select("order_id", "product_id", "seller_id")
-    lines = attach_products(lines, tables["products"])
-    lines = lines.join(seller_locations(tables["sellers"], centroids), "seller_id", "left")
-    lines = with_volume(lines).withColumn("_line", F.lit(True))
-    routed = buyer.join(lines, "order_id", "left").withColumn(
-        "dist_km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+    baskets = with_volume(attach_products(lines, tables["products"])).groupBy("order_id").agg(*basket_aggregates())
+
+    sellers_at = lines.join(seller_locations(tables["sellers"], centroids), "seller_id", "left")
+    lines_per_place = sellers_at.groupBy("order_id", "seller_lat", "seller_lng").agg(F.count(F.lit(1)).alias("_n"))
+    routed = buyer.join(lines_per_place, "order_id", "left").withColumn(
+        "_d", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     )
+    known = F.col("_d").isNotNull()
     per_order = routed.groupBy("order_id").agg(
-        *basket_aggregates(),
-        F.avg("dist_km").alias("avg_seller_customer_km"),
-        F.max("_line").alias("_has_lines"),
+        F.try_divide(F.sum(F.when(known, F.col("_d") * F.col("_n"))),
+                     F.sum(F.when(known, F.col("_n"))).cast("double")).alias("avg_seller_customer_km"),
         *[F.first(c).alias(c) for c in ("customer_zip_code_prefix", "customer_n_orders", "customer_avg_ticket")],
     )
-    per_order = per_order.withColumns(
-        {c: F.when(F.col("_has_lines"), F.col(c)) for c in BASKET_COLUMNS}
-    ).drop("_has_lines")
 
-    assembled = paid.join(per_order, "order_id", "left")
+    assembled = paid.join(baskets, "order_id", "left").join(per_order, "order_id", "left")
     return assembled.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in FEATURE_COLUMNS])
 
 
