@@ -33,5 +33,6 @@ def test_shuffle_joins_reuse_order_partitioning(spark, sf01):
     fresh = sum(1 for line in text.splitlines() if "+- Exchange hashpartitioning(" in line)
     reused = text.count("ReusedExchange")
     assert "CartesianProduct" not in text
-    assert reused >= 3, reused
-    assert fresh <= 18, fresh
+    # orders, payments, lines and zip centroids are each shuffled once and reused
+    assert reused >= 4, reused
+    assert fresh <= 19, fresh
