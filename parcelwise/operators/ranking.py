@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 #: Target rows per bucket; a bucket is sorted inside one task.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 1024
 
 
 def buckets_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Number of buckets so each holds about ``rows_per_bucket`` rows (at least 16)."""
+    """Number of buckets so each holds about ``rows_per_bucket`` rows (at least 16, at most 1024)."""
     return int(min(MAX_BUCKETS, max(16, math.ceil(max(n_rows, 1) / rows_per_bucket))))
 
 
@@ -88,25 +88,35 @@ def _literal_bounds(bounds: dict[object, list[float]], by: Sequence[str]) -> Col
     return F.element_at(F.create_map(*pairs), F.col(by[0]))
 
 
-def value_buckets(df: DataFrame, value: str, by: Sequence[str] = (), buckets: int = 64, out: str = "_b") -> DataFrame:
+#: Cut points requested per group; the buckets actually used are every k-th of them.
+FINE_CUTS = 1024
+
+
+def value_buckets(
+    df: DataFrame, value: str, by: Sequence[str] = (), buckets: int | None = None, out: str = "_b"
+) -> DataFrame:
     """Add a bucket number that never decreases as ``value`` grows within a ``by`` group.
 
-    Cut points are approximate quantiles of ``value`` per group: at most
-    groups x buckets numbers reach the driver.  ``by`` may hold one column.
+    One aggregation returns each group's row count and fine approximate
+    quantiles of ``value``; each group keeps enough cut points for buckets of
+    about :data:`ROWS_PER_BUCKET` rows (or ``buckets`` when given), so at most
+    groups x 1024 numbers reach the driver.  ``by`` may hold one column.
     """
     if len(by) > 1:
         raise ValueError("value_buckets groups by at most one column")
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, buckets * 100)
-    cuts = df.groupBy(*by).agg(F.percentile_approx(F.col(value), probs, accuracy).alias("_cuts")).collect()
+    probs = [i / FINE_CUTS for i in range(1, FINE_CUTS)]
+    cuts = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.percentile_approx(F.col(value), probs, FINE_CUTS * 20).alias("_cuts"),
+    ).collect()
     bounds: dict[object, list[float]] = {}
     for row in cuts:
         group = row[by[0]] if by else None
-        values = row["_cuts"] or []
-        bounds[group] = sorted({float(v) for v in values if v is not None})
+        wanted = buckets or buckets_for(int(row["_rows"]))
+        step = max(1, FINE_CUTS // max(1, wanted))
+        fine = [float(v) for v in (row["_cuts"] or []) if v is not None]
+        bounds[group] = sorted(set(fine[step - 1::step]))
     if not bounds:
-        bounds = {None: []} if not by else {}
-    if by and not bounds:
         return df.withColumn(out, F.lit(0))
     lit_bounds = _literal_bounds(bounds, by)
     v = F.col(value).cast("double")
@@ -118,7 +128,7 @@ def running_totals(
     order: str,
     sums: Sequence[str],
     by: Sequence[str] = (),
-    buckets: int = 64,
+    buckets: int | None = None,
     suffix: str = "_before",
 ) -> DataFrame:
     """For each ``sums`` column add ``<col><suffix>``: its total over rows earlier in ``order``.

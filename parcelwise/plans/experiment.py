@@ -26,7 +26,7 @@ from parcelwise.operators import metrics, splits
 from parcelwise.operators.models import MODEL_NAMES, ModelSettings, fit_model, score
 from parcelwise.operators.preprocess import FeatureLayout
 from parcelwise.plans.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, model_frame
-from parcelwise.session import path_exists
+from parcelwise.session import ensure_checkpoint_dir, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +64,7 @@ class Experiment:
 
     def __init__(self, spark: SparkSession, features: DataFrame, work_dir: str, config: ExperimentConfig | None = None):
         self.spark = spark
+        ensure_checkpoint_dir(spark)
         self.features = features
         self.work_dir = work_dir.rstrip("/")
         self.config = config or ExperimentConfig()
