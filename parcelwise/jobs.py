@@ -438,21 +438,22 @@ def learning_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(exp.path("learning_curve"))
 
 
-def delivery_model_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, config: ExperimentConfig | None = None
-) -> DataFrame:
+def delivery_model_run(spark: SparkSession, input_dir: str, config: ExperimentConfig | None = None) -> DataFrame:
     """The whole run: features, hold-out, learning curve and cross-validation, every result written.
 
-    Returns the model comparison read back from the written CSV.  A missing
-    input folder is logged and the run ends without output.
+    Results go to ``runs/<input fingerprint>/delivery_model_run/<settings>/`` in
+    the shared folder: the feature table, test predictions, evaluation tables
+    per model, the learning curve, cross-validation scores and the model
+    comparison CSV.  Returns the comparison read back from that CSV.  A
+    missing input folder is logged and the run ends without output.
     """
     schema = "model string, accuracy double, precision double, recall double, f1 double, roc_auc double"
     if not path_exists(spark, input_dir):
         log.error("input folder does not exist: %s", input_dir)
         return spark.createDataFrame([], schema)
     config = config or ExperimentConfig()
-    out = output_dir or run_folder(spark, input_dir, "delivery_model_run", config.key())
-    fits = f"{out}/fits" if output_dir else run_folder(spark, input_dir, "experiments", config.key())
+    out = run_folder(spark, input_dir, "delivery_model_run", config.key())
+    fits = run_folder(spark, input_dir, "experiments", config.key())
     features_path = write_order_features(spark, input_dir, f"{out}/order_features")
     exp = Experiment(spark, spark.read.parquet(features_path), fits, config)
     preds = exp.test_predictions().withColumnRenamed(fp.LABEL, "label")
