@@ -2,7 +2,7 @@
 
 ``estimate_28`` scores an order by its promised window (days from purchase to
 the estimate, over 28) and calls it on time above 0.5; ``always_on_time``
-calls every order on time with score 1.  They give every metric a reference
+calls every order on time with score 1.  They give every metric a baseline
 value that does not depend on training.
 """
 
