@@ -16,9 +16,20 @@ PRODUCT_ATTRS = (
 )
 
 
+#: Line columns the line operators read; (order_id, order_item_id) identifies a line's copies.
+LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id")
+
+
 def distinct_items(items: DataFrame) -> DataFrame:
-    """Distinct order lines with a non-null ``order_id``, partitioned on ``order_id``."""
-    return items.where(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
+    """Distinct order lines with a non-null ``order_id``, partitioned on ``order_id``.
+
+    Lines equal in (``order_id``, ``order_item_id``) are exact copies, so the
+    distinct rows of a projection that keeps that key are the projection of
+    the distinct lines: the largest table is scanned for four of its columns
+    only, and every use of the lines shares one de-duplicating exchange.
+    """
+    keyed = items.select(*LINE_COLUMNS).where(F.col("order_id").isNotNull())
+    return keyed.repartition("order_id").dropDuplicates()
 
 
 def attach_products(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def orders_with_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Both sides are partitioned on ``order_id`` by their de-duplication, so the
     join is a shuffle-free merge of co-located partitions.
     """
-    delivered = delivered_orders(orders).select("order_id", "customer_id")
+    delivered = delivered_orders(orders, ["order_id", "customer_id"]).select("order_id", "customer_id")
     return delivered.join(order_payment_sums(payments), "order_id", "left")
 
 

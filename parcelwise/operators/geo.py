@@ -56,7 +56,7 @@ def item_routes(
     centroids = zip_centroids(geolocation)
     lines = distinct_items(items).select("order_id", "order_item_id", "seller_id")
     lines = lines.join(seller_locations(sellers, centroids), "seller_id", "left")
-    buyers = delivered_orders(orders).select("order_id", "customer_id")
+    buyers = delivered_orders(orders, ["order_id", "customer_id"]).select("order_id", "customer_id")
     lines = lines.join(buyers, "order_id", "left")
     places = customer_locations(customers, centroids).select("customer_id", "customer_lat", "customer_lng")
     lines = lines.join(places, "customer_id", "left")

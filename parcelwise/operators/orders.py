@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +13,31 @@ ORDER_KEY = "order_id"
 DELIVERED = "order_delivered_customer_date"
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """The distinct rows of ``store_orders`` (exact copies count once).
+def distinct_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The distinct rows of ``store_orders`` (exact copies count once), optionally narrowed.
 
-    The rows are hash-partitioned on ``order_id`` before the de-duplication,
-    so the one exchange that removes copies also co-locates every order for
-    the order-keyed joins that follow: copies share their ``order_id``, and a
-    hash partitioning on a subset of the grouping columns satisfies the
-    aggregate.  Rows without an ``order_id`` cannot be keyed and are left out;
-    stating that filter here keeps the order-keyed uses of the orders
-    identical, so Spark reuses one exchange for them.
+    Rows that share an ``order_id`` are exact copies, so the distinct rows of
+    any projection that keeps ``order_id`` are the projection of the distinct
+    rows: passing ``columns`` lets the Parquet scan read only those columns,
+    and the de-duplication stays a key-only hash aggregate.  The rows are
+    hash-partitioned on ``order_id`` first, so that one exchange also
+    co-locates every order for the order-keyed joins that follow.  Rows
+    without an ``order_id`` cannot be keyed and are left out.
     """
-    keyed = orders.where(F.col(ORDER_KEY).isNotNull())
+    keep = [ORDER_KEY, *[c for c in (columns or orders.columns) if c != ORDER_KEY]]
+    keyed = orders.select(*keep).where(F.col(ORDER_KEY).isNotNull())
     return keyed.repartition(ORDER_KEY).dropDuplicates()
 
 
-def delivered_orders(orders: DataFrame) -> DataFrame:
+def delivered_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct orders with a customer delivery date, whatever their status.
 
     The filter sits below the de-duplication in the plan and reaches the
     Parquet scan as a pushed ``IsNotNull`` predicate.
     """
-    return distinct_orders(orders.where(F.col(DELIVERED).isNotNull()))
+    if columns is not None and DELIVERED not in columns:
+        columns = [*columns, DELIVERED]
+    return distinct_orders(orders.where(F.col(DELIVERED).isNotNull()), columns)
 
 
 def with_delivery_label(orders: DataFrame) -> DataFrame:
@@ -50,24 +55,35 @@ def with_delivery_label(orders: DataFrame) -> DataFrame:
 
 def on_time_label(orders: DataFrame) -> DataFrame:
     """One row per distinct delivered order: ``order_id, delivery_delay_days, on_time``."""
-    return with_delivery_label(delivered_orders(orders)).select(ORDER_KEY, "delivery_delay_days", "on_time")
+    narrow = delivered_orders(orders, [ORDER_KEY, "order_estimated_delivery_date"])
+    return with_delivery_label(narrow).select(ORDER_KEY, "delivery_delay_days", "on_time")
+
 
+#: Timestamps each time feature reads.
+TIME_FEATURE_INPUTS = {
+    "purchase_hour": ["order_purchase_timestamp"],
+    "purchase_dayofweek": ["order_purchase_timestamp"],
+    "time_to_estimated_days": ["order_purchase_timestamp", "order_estimated_delivery_date"],
+    "time_to_approved_hours": ["order_purchase_timestamp", "order_approved_at"],
+}
 
-def with_time_features(orders: DataFrame) -> DataFrame:
+
+def with_time_features(orders: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
     """Add purchase hour, Monday-first weekday, promised window in days and approval lag in hours."""
-    return orders.withColumns(
-        {
-            "purchase_hour": hour_of_day("order_purchase_timestamp"),
-            "purchase_dayofweek": monday_first_weekday("order_purchase_timestamp"),
-            "time_to_estimated_days": floored_days("order_purchase_timestamp", "order_estimated_delivery_date"),
-            "time_to_approved_hours": fractional_hours("order_purchase_timestamp", "order_approved_at"),
-        }
-    )
+    exprs = {
+        "purchase_hour": lambda: hour_of_day("order_purchase_timestamp"),
+        "purchase_dayofweek": lambda: monday_first_weekday("order_purchase_timestamp"),
+        "time_to_estimated_days": lambda: floored_days("order_purchase_timestamp", "order_estimated_delivery_date"),
+        "time_to_approved_hours": lambda: fractional_hours("order_purchase_timestamp", "order_approved_at"),
+    }
+    wanted = list(features) if features is not None else list(exprs)
+    return orders.withColumns({name: exprs[name]() for name in wanted})
 
 
 def order_time_feature(orders: DataFrame, feature: str) -> DataFrame:
     """One row per distinct order (delivered or not) with one time feature."""
-    return with_time_features(distinct_orders(orders)).select(ORDER_KEY, feature)
+    narrow = distinct_orders(orders, TIME_FEATURE_INPUTS[feature])
+    return with_time_features(narrow, [feature]).select(ORDER_KEY, feature)
 
 
 DELIVERED_ORDERS_SQL = """

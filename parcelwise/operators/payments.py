@@ -17,9 +17,20 @@ VALUE = "payment_value"
 TYPE = "payment_type"
 
 
+#: Payment columns the payment operators read; with the key they identify a row's copies.
+PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_value")
+
+
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """Distinct payment rows with a non-null ``order_id``, partitioned on ``order_id``."""
-    return payments.where(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
+    """Distinct payment rows with a non-null ``order_id``, partitioned on ``order_id``.
+
+    Rows equal in (``order_id``, ``payment_sequential``) are exact copies, so
+    the distinct rows of a projection that keeps that key are the projection
+    of the distinct rows; the scan reads only these columns and the
+    de-duplication stays a key-only hash aggregate.
+    """
+    keyed = payments.select(*PAYMENT_COLUMNS).where(F.col("order_id").isNotNull())
+    return keyed.repartition("order_id").dropDuplicates()
 
 
 def _type_level(payments: DataFrame) -> DataFrame:

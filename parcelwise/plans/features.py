@@ -117,6 +117,17 @@ MODEL_COLUMNS = (
 )
 
 
+#: Order columns the feature table reads.
+ORDER_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_estimated_delivery_date",
+    "order_delivered_customer_date",
+)
+
+
 def order_features(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Build the 28-column feature table from the seven raw tables.
 
@@ -125,7 +136,7 @@ def order_features(tables: Mapping[str, DataFrame]) -> DataFrame:
     history covers every delivered order of the customer, later ones
     included, as the feature is defined over the whole history.
     """
-    orders = with_time_features(with_delivery_label(delivered_orders(tables["store_orders"])))
+    orders = with_time_features(with_delivery_label(delivered_orders(tables["store_orders"], ORDER_COLUMNS)))
     paid = orders.join(payment_profile(tables["order_payments"]), "order_id", "left")
 
     centroids = zip_centroids(tables["geolocation"])
