@@ -469,8 +469,13 @@ def delivery_model_run(spark: SparkSession, input_dir: str, config: ExperimentCo
 
 
 # -- streaming --------------------------------------------------------------
+#: Version of the stream's plan; a changed plan starts a new checkpoint instead of reusing old state.
+STREAM_VERSION = "2"
+
+
 def delivered_orders_stream(spark: SparkSession, input_dir: str) -> DataFrame:
-    folder = run_folder(spark, input_dir, "delivered_orders_stream", tables=("store_orders",))
+    """Drain ``store_orders`` as a stream into the labelled delivered-orders table and return it."""
+    folder = run_folder(spark, input_dir, f"delivered_orders_stream_v{STREAM_VERSION}", tables=("store_orders",))
     return run_delivered_orders_stream(
         spark, table_path(input_dir, "store_orders"), f"{folder}/table", f"{folder}/checkpoint"
     )

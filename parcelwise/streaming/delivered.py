@@ -25,8 +25,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def labelled_delivered_stream(orders: DataFrame) -> DataFrame:
-    """The streaming plan: delivered rows, first copy of each order, label columns."""
-    delivered = orders.where(F.col("order_delivered_customer_date").isNotNull())
+    """The streaming plan: delivered rows, first copy of each order, label columns.
+
+    Only the three columns the label needs are read; copies of an order are
+    exact, so the first copy seen is the order.
+    """
+    narrow = orders.select("order_id", "order_estimated_delivery_date", "order_delivered_customer_date")
+    delivered = narrow.where(F.col("order_delivered_customer_date").isNotNull() & F.col("order_id").isNotNull())
     unique = delivered.dropDuplicates(["order_id"])
     return with_delivery_label(unique).select("order_id", "delivery_delay_days", "on_time")
 
