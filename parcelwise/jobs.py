@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators import baskets, customers, geo, metrics, orders, payments, splits
-from parcelwise.operators.models import MODEL_NAMES, ModelSettings
 from parcelwise.operators.preprocess import (
-    FeatureLayout,
     approx_medians,
     class_weights,
     exact_medians,
@@ -32,7 +30,6 @@ from parcelwise.plans import rules
 from parcelwise.plans.experiment import LAYOUT, Experiment, ExperimentConfig
 from parcelwise.session import input_fingerprint, path_exists, shared_folder
 from parcelwise.sources.catalog import Catalog, catalog_row_counts, table_path
-from parcelwise.sources.schemas import TABLES
 from parcelwise.sources.sinks import read_metrics_csv, write_metrics_csv, write_partitioned
 from parcelwise.streaming.delivered import run_delivered_orders_stream
 

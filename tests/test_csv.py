@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelwise.sources.catalog import MissingColumnError
 from parcelwise.sources.csv import read_csv_table

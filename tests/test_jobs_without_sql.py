@@ -1,6 +1,5 @@
 """Jobs whose result has no SQL statement, checked on the real tables by their laws."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from parcelwise import jobs
