@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.operators import baskets, customers, geo, metrics, orders, payments, splits
+from parcelwise.operators import baskets, customers, geo, insights, metrics, orders, payments, splits
 from parcelwise.operators.preprocess import (
     approx_medians,
     class_weights,
@@ -160,6 +160,17 @@ def zip_category(spark: SparkSession, input_dir: str) -> DataFrame:
     return customers.customer_zip_category(_cat(spark, input_dir)["customers"])
 
 
+# -- insights -----------------------------------------------------------------
+def review_scores_by_delay(spark: SparkSession, input_dir: str) -> DataFrame:
+    c = _cat(spark, input_dir)
+    return insights.review_scores_by_delay(c["store_orders"], c["order_reviews"])
+
+
+def on_time_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
+    c = _cat(spark, input_dir)
+    return insights.on_time_by_category(c["store_orders"], c["order_items"], c["products"], c["category_names"])
+
+
 # -- the feature table --------------------------------------------------------
 def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The order feature table as a lazy plan (not written)."""

@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same
 
 from parcelwise import jobs
-from parcelwise.operators import baskets, customers, geo, orders, payments, quality
+from parcelwise.operators import baskets, customers, geo, insights, orders, payments, quality
 from parcelwise.plans import features, rules
 from parcelwise.sources import catalog
 
@@ -49,6 +49,8 @@ CASES = {
     "evaluation_table_sink": (jobs.evaluation_table_sink, rules.EVALUATION_TABLE_COUNTS_SQL),
     "delivered_orders_stream": (jobs.delivered_orders_stream, orders.ON_TIME_LABEL_SQL),
     "split_sizes": (jobs.split_sizes, jobs.SPLIT_SIZES_SQL),
+    "review_scores_by_delay": (jobs.review_scores_by_delay, insights.REVIEW_SCORES_BY_DELAY_SQL),
+    "on_time_by_category": (jobs.on_time_by_category, insights.ON_TIME_BY_CATEGORY_SQL),
     "impute_median": (jobs.impute_median, jobs.IMPUTE_MEDIAN_SQL),
     "standardize": (jobs.standardize, jobs.STANDARDIZE_SQL),
     "balanced_weights": (jobs.balanced_weights, jobs.BALANCED_WEIGHTS_SQL),
@@ -68,7 +70,8 @@ def test_matches_reference_sql(spark, sf01, name):
 
 @pytest.mark.parametrize("name", ["order_features", "payment_profile", "basket_profile", "item_routes",
                                   "customer_history", "roc_curve_thinned", "model_comparison",
-                                  "input_quality_report", "preprocess", "split_sizes"])
+                                  "input_quality_report", "preprocess", "split_sizes",
+                                  "review_scores_by_delay", "on_time_by_category"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), sql, odd)
