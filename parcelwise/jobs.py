@@ -210,8 +210,21 @@ def materialized_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def feature_source(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The written feature table when one is complete for these inputs and this version, else the plan.
+
+    Single-pass consumers of the features read the table a previous job
+    wrote instead of re-running the feature plan, and never write it
+    themselves.
+    """
+    target = feature_table_path(spark, input_dir)
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return spark.read.parquet(target)
+    return feature_table(spark, input_dir)
+
+
 def model_frame(spark: SparkSession, input_dir: str) -> DataFrame:
-    return fp.model_frame(feature_table(spark, input_dir))
+    return fp.model_frame(feature_source(spark, input_dir))
 
 
 def labelled_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -220,12 +233,12 @@ def labelled_rows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    return fp.feature_profile(feature_table(spark, input_dir))
+    return fp.feature_profile(feature_source(spark, input_dir))
 
 
 # -- metrics of the fixed score -----------------------------------------------
 def fixed_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    return rules.estimate_scores(feature_table(spark, input_dir))
+    return rules.estimate_scores(feature_source(spark, input_dir))
 
 
 def _rate(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -269,7 +282,7 @@ def roc_curve_thinned(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rule_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    return rules.rule_scores(feature_table(spark, input_dir))
+    return rules.rule_scores(feature_source(spark, input_dir))
 
 
 def model_comparison(spark: SparkSession, input_dir: str) -> DataFrame:

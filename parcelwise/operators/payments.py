@@ -128,3 +128,7 @@ PAYMENT_PROFILE_SQL = f"""
 SELECT t.order_id, t.total_payment, t.n_payments, t.payment_mean, d.payment_type
 FROM ({PAYMENT_TOTALS_SQL}) t LEFT JOIN ({DOMINANT_PAYMENT_TYPE_SQL}) d ON t.order_id = d.order_id
 """
+
+ORDER_PAYMENT_SUM_SQL = f"""
+SELECT order_id, total_payment AS order_payment_sum FROM ({PAYMENT_TOTALS_SQL}) t
+"""

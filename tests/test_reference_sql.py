@@ -21,6 +21,8 @@ CASES = {
     "payment_type_counts": (jobs.payment_type_counts, payments.PAYMENT_TYPE_COUNTS_SQL),
     "dominant_payment_type": (jobs.dominant_payment_type, payments.DOMINANT_PAYMENT_TYPE_SQL),
     "payment_profile": (jobs.payment_profile, payments.PAYMENT_PROFILE_SQL),
+    "order_payment_sum": (jobs.order_payment_sum, payments.ORDER_PAYMENT_SUM_SQL),
+    "labelled_rows": (jobs.labelled_rows, features.MODEL_FRAME_SQL),
     "orders_with_payment": (jobs.orders_with_payment, customers.ORDERS_WITH_PAYMENT_SQL),
     "customer_history": (jobs.customer_history, customers.CUSTOMER_HISTORY_SQL),
     "items_with_products": (jobs.items_with_products, baskets.ITEMS_WITH_PRODUCTS_SQL),
