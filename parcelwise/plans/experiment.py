@@ -41,7 +41,8 @@ class ExperimentConfig:
     test_fraction: float = 0.2
     n_folds: int = 5
     settings: ModelSettings = field(default_factory=ModelSettings)
-    parallelism: int = 4
+    #: Concurrent fits; ``None`` follows the session's default parallelism, capped at 16.
+    parallelism: int | None = None
     exact_median: bool = True
 
     def key(self) -> str:
@@ -105,12 +106,17 @@ class Experiment:
     def _class_counts(self, split: str) -> dict[int, int]:
         return {c: n for (s, c), n in self.split_counts().items() if s == split}
 
+    def _workers(self) -> int:
+        if self.config.parallelism is not None:
+            return max(1, self.config.parallelism)
+        return min(16, max(2, self.spark.sparkContext.defaultParallelism))
+
     def _run(self, tasks: Sequence[Callable[[], None]]) -> None:
-        if self.config.parallelism <= 1 or len(tasks) <= 1:
+        if self._workers() <= 1 or len(tasks) <= 1:
             for t in tasks:
                 t()
             return
-        with ThreadPoolExecutor(max_workers=self.config.parallelism) as pool:
+        with ThreadPoolExecutor(max_workers=self._workers()) as pool:
             for fut in [pool.submit(t) for t in tasks]:
                 fut.result()
 
