@@ -33,43 +33,60 @@ REFERENCES = (
 LATER_THAN_PURCHASE = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
 
 
-def _rule(df: DataFrame, table: str, rule: str, n: F.Column) -> DataFrame:
-    return df.agg(n.cast("bigint").alias("n_violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.coalesce("n_violations", F.lit(0)).alias("n_violations")
+def _as_rules(one_row: DataFrame, table: str, rules: list[str]) -> DataFrame:
+    """Turn a one-row frame with a column per rule into (table_name, rule, n_violations) rows."""
+    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
+    return one_row.select(F.expr(f"stack({len(rules)}, {pairs}) AS (rule, n_violations)")).select(
+        F.lit(table).alias("table_name"), "rule", F.coalesce(F.col("n_violations"), F.lit(0)).cast("bigint").alias("n_violations")
     )
 
 
-def input_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per (table_name, rule) with the number of violating rows, 0 when clean."""
-    distinct = {t: tables[t].distinct() for t in TABLES}
-    parts: list[DataFrame] = []
-    for t in TABLES:
-        parts.append(_copies(tables[t], t))
-    for t in KEY_RULE_TABLES:
-        key = SCHEMAS[t].fields[0].name
-        d = distinct[t]
-        parts.append(_rule(d, t, "null_key", F.count_if(F.col(key).isNull())))
-        per_key = d.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("k"))
-        parts.append(_rule(per_key, t, "repeated_key", F.sum(F.when(F.col("k") > 1, F.col("k")).otherwise(0))))
-    for child, col, parent, pcol in REFERENCES:
-        keys = tables[parent].select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        rows = distinct[child].where(F.col(col).isNotNull())
-        orphans = rows.join(keys, rows[col] == keys["_k"], "left_anti")
-        parts.append(_rule(orphans, child, f"orphan_{col}", F.count(F.lit(1))))
-    purchase = F.col("order_purchase_timestamp")
-    early = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < purchase, F.lit(False)) for c in LATER_THAN_PURCHASE])
-    parts.append(_rule(distinct["store_orders"], "store_orders", "time_before_purchase", F.count_if(early)))
-    return reduce(DataFrame.unionByName, parts)
+def _parent_keys(tables: Mapping[str, DataFrame], parent: str, column: str) -> DataFrame:
+    return tables[parent].select(F.col(column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
 
 
-def _copies(table: DataFrame, name: str) -> DataFrame:
-    """Rows minus distinct rows, as one row: both counts come from one grouped pass.
+def _table_rules(tables: Mapping[str, DataFrame], t: str) -> list[DataFrame]:
+    table = tables[t]
+    grouped = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    flagged, counts, names = grouped, [F.sum(F.col("_copies") - 1).alias("exact_copy")], ["exact_copy"]
+    for child, col, parent, pcol in REFERENCES:
+        if child != t:
+            continue
+        flag = f"_known_{col}"
+        keys = _parent_keys(tables, parent, pcol).withColumn(flag, F.lit(True))
+        flagged = flagged.join(keys, flagged[col] == keys["_k"], "left").drop("_k")
+        name = f"orphan_{col}"
+        counts.append(F.count_if(F.col(col).isNotNull() & F.col(flag).isNull()).alias(name))
+        names.append(name)
+    if t == "store_orders":
+        purchase = F.col("order_purchase_timestamp")
+        early = reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < purchase, F.lit(False)) for c in LATER_THAN_PURCHASE])
+        counts.append(F.count_if(early).alias("time_before_purchase"))
+        names.append("time_before_purchase")
+    out = [_as_rules(flagged.agg(*counts), t, names)]
+    if t in KEY_RULE_TABLES:
+        key = SCHEMAS[t].fields[0].name
+        per_key = grouped.groupBy(key).agg(F.count_if(F.col("_copies") >= 1).alias("k"))
+        key_counts = per_key.agg(
+            F.sum(F.when(F.col(key).isNull(), F.col("k"))).alias("null_key"),
+            F.sum(F.when(F.col(key).isNotNull() & (F.col("k") > 1), F.col("k"))).alias("repeated_key"),
+        )
+        out.append(_as_rules(key_counts, t, ["null_key", "repeated_key"]))
+    return out
+
 
-    Grouping by every column counts each distinct row's copies; the excess
-    over one, summed, is the number of extra copies.
+def input_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per (table_name, rule) with the number of violating rows, 0 when clean.
+
+    Each table is grouped once by all of its columns: a group's size counts
+    a row's exact copies, and the groups are the distinct rows the other
+    rules read.  Orphan references are flagged by left joins against the
+    parents' distinct keys and counted in the same aggregate as the copies;
+    the key rules count distinct rows per key over the same grouping, so
+    every rule on a table shares that table's one all-column shuffle.
     """
-    per_row = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_c"))
-    return _rule(per_row, name, "exact_copy", F.sum(F.col("_c") - 1))
+    parts = [part for t in TABLES for part in _table_rules(tables, t)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _quality_sql() -> str:
