@@ -171,6 +171,11 @@ def on_time_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     return insights.on_time_by_category(c["store_orders"], c["order_items"], c["products"], c["category_names"])
 
 
+def seller_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
+    c = _cat(spark, input_dir)
+    return insights.seller_lateness(c["store_orders"], c["order_items"])
+
+
 # -- the feature table --------------------------------------------------------
 def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The order feature table as a lazy plan (not written)."""

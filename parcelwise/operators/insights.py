@@ -50,6 +50,22 @@ def on_time_by_category(orders: DataFrame, items: DataFrame, products: DataFrame
     )
 
 
+def seller_lateness(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: lines of delivered orders, distinct orders and the share of those lines delivered late.
+
+    Counts and the late share are partial-aggregated, and the distinct order
+    count is a two-level aggregation on (seller, order), so a seller holding a
+    large share of all lines is reduced before the shuffle on ``seller_id``.
+    """
+    labels = on_time_label(orders).select("order_id", "on_time")
+    lines = distinct_items(items).select("order_id", "seller_id").join(labels, "order_id", "inner")
+    return lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("order_id").alias("n_orders"),
+        F.avg((1 - F.col("on_time")).cast("double")).alias("late_share"),
+    )
+
+
 _LABELS = """(SELECT order_id,
         CAST(floor((epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date))
                    / 86400000000.0) AS BIGINT) AS delivery_delay_days
@@ -72,3 +88,12 @@ LEFT JOIN products p ON l.product_id = p.product_id
 LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
 GROUP BY 1
 """
+
+SELLER_LATENESS_SQL = f"""
+WITH lab AS (SELECT order_id, CASE WHEN delivery_delay_days <= 0 THEN 1 ELSE 0 END AS on_time FROM {_LABELS} x),
+lines AS (SELECT DISTINCT order_id, order_item_id, seller_id FROM order_items WHERE order_id IS NOT NULL)
+SELECT l.seller_id, count(*) AS n_lines, count(DISTINCT l.order_id) AS n_orders,
+       avg(CAST(1 - lab.on_time AS DOUBLE)) AS late_share
+FROM lines l JOIN lab ON l.order_id = lab.order_id
+GROUP BY l.seller_id
+"""

@@ -53,6 +53,7 @@ CASES = {
     "split_sizes": (jobs.split_sizes, jobs.SPLIT_SIZES_SQL),
     "review_scores_by_delay": (jobs.review_scores_by_delay, insights.REVIEW_SCORES_BY_DELAY_SQL),
     "on_time_by_category": (jobs.on_time_by_category, insights.ON_TIME_BY_CATEGORY_SQL),
+    "seller_lateness": (jobs.seller_lateness, insights.SELLER_LATENESS_SQL),
     "impute_median": (jobs.impute_median, jobs.IMPUTE_MEDIAN_SQL),
     "standardize": (jobs.standardize, jobs.STANDARDIZE_SQL),
     "balanced_weights": (jobs.balanced_weights, jobs.BALANCED_WEIGHTS_SQL),
@@ -73,7 +74,7 @@ def test_matches_reference_sql(spark, sf01, name):
 @pytest.mark.parametrize("name", ["order_features", "payment_profile", "basket_profile", "item_routes",
                                   "customer_history", "roc_curve_thinned", "model_comparison",
                                   "input_quality_report", "preprocess", "split_sizes",
-                                  "review_scores_by_delay", "on_time_by_category"])
+                                  "review_scores_by_delay", "on_time_by_category", "seller_lateness"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), sql, odd)
