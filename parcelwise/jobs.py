@@ -498,12 +498,16 @@ def delivery_model_run(spark: SparkSession, input_dir: str, config: ExperimentCo
 #: Version of the stream's plan; a changed plan starts a new checkpoint instead of reusing old state.
 STREAM_VERSION = "2"
 
+#: Files per micro-batch: the available-now trigger drains a large backlog in bounded batches.
+STREAM_FILES_PER_BATCH = 1000
+
 
 def delivered_orders_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     """Drain ``store_orders`` as a stream into the labelled delivered-orders table and return it."""
     folder = run_folder(spark, input_dir, f"delivered_orders_stream_v{STREAM_VERSION}", tables=("store_orders",))
     return run_delivered_orders_stream(
-        spark, table_path(input_dir, "store_orders"), f"{folder}/table", f"{folder}/checkpoint"
+        spark, table_path(input_dir, "store_orders"), f"{folder}/table", f"{folder}/checkpoint",
+        max_files_per_trigger=STREAM_FILES_PER_BATCH,
     )
 
 
