@@ -182,6 +182,11 @@ def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return fp.order_features(_cat(spark, input_dir))
 
 
+def assemble_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The joins of payments, baskets, distances, zip prefix and history onto delivered orders, unwritten."""
+    return feature_table(spark, input_dir)
+
+
 #: Version of the feature logic; part of the written feature table's folder name.
 FEATURES_VERSION = "1"
 
