@@ -8,6 +8,9 @@ from parcelwise.sources.schemas import SCHEMAS
 from parcelwise.streaming.delivered import run_delivered_orders_stream
 
 
+# The orders below are invented for the test.
+
+
 def _orders(spark, rows):
     return spark.createDataFrame(rows, SCHEMAS["store_orders"])
 
