@@ -90,6 +90,26 @@ def classifier(name: str, settings: ModelSettings, n_rows: int, weighted: bool,
     return est
 
 
+def fit_preprocessing(train: DataFrame, layout: FeatureLayout, exact_median: bool = True) -> PipelineModel:
+    """Fit the preprocessing stages alone on ``train``; several classifiers can share the result."""
+    return Pipeline(stages=[*preprocessing_stages(layout, exact_median), FeatureAssembler(layout)]).fit(train)
+
+
+def fit_with_preprocessing(
+    prep: PipelineModel, train: DataFrame, name: str, layout: FeatureLayout, settings: ModelSettings,
+    counts: dict[int, int], label: str = "on_time", balanced_forest: bool = True,
+) -> PipelineModel:
+    """Fit one classifier on ``train`` after a preprocessing model fitted on the same rows.
+
+    The result is one pipeline model, preprocessing followed by the
+    classifier, exactly as if both had been fitted together.
+    """
+    weighted = is_weighted(name, balanced_forest)
+    data = with_class_weights(train, counts, label) if weighted else train
+    clf = classifier(name, settings, sum(counts.values()), weighted, layout.features_col, label)
+    return PipelineModel(stages=[*prep.stages, clf.fit(prep.transform(data))])
+
+
 def fit_model(
     train: DataFrame, name: str, layout: FeatureLayout, settings: ModelSettings, counts: dict[int, int],
     label: str = "on_time", balanced_forest: bool = True, exact_median: bool = True,
@@ -99,11 +119,8 @@ def fit_model(
     ``counts`` are the training rows per class; balanced weights are derived
     from them, so every statistic comes from the training rows only.
     """
-    weighted = is_weighted(name, balanced_forest)
-    data = with_class_weights(train, counts, label) if weighted else train
-    stages = [*preprocessing_stages(layout, exact_median), FeatureAssembler(layout),
-              classifier(name, settings, sum(counts.values()), weighted, layout.features_col, label)]
-    return Pipeline(stages=stages).fit(data)
+    prep = fit_preprocessing(train, layout, exact_median)
+    return fit_with_preprocessing(prep, train, name, layout, settings, counts, label, balanced_forest)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ("order_id", "on_time")) -> DataFrame:

@@ -8,12 +8,15 @@ from the raw inputs.
 Each fit writes its own result folder (scores, or one F1 row) and is skipped
 when that folder is already complete, so a restarted run resumes where it
 stopped and never duplicates rows.  Independent fits are submitted from a
-small thread pool; each fit is itself a set of distributed MLlib jobs.
+small thread pool; each fit is itself a set of distributed MLlib jobs.  The
+models fitted on the same rows (the hold-out training rows, or one fold's
+training part) share one preprocessing fit.
 """
 
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -23,7 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators import metrics, splits
-from parcelwise.operators.models import MODEL_NAMES, ModelSettings, fit_model, score
+from parcelwise.operators.models import (
+    MODEL_NAMES,
+    ModelSettings,
+    fit_model,
+    fit_preprocessing,
+    fit_with_preprocessing,
+    score,
+)
 from parcelwise.operators.preprocess import FeatureLayout
 from parcelwise.plans.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, model_frame
 from parcelwise.session import ensure_checkpoint_dir, path_exists
@@ -71,6 +81,9 @@ class Experiment:
         self.config = config or ExperimentConfig()
         self._rows: DataFrame | None = None
         self._counts: dict[int, int] | None = None
+        self._preps: dict[str, object] = {}
+        self._prep_locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     # -- shared model rows -------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -111,6 +124,15 @@ class Experiment:
             return max(1, self.config.parallelism)
         return min(16, max(2, self.spark.sparkContext.defaultParallelism))
 
+    def _shared_prep(self, key: str, fit_rows: DataFrame):
+        """Preprocessing fitted once per fit set and shared by every model fitted on that set."""
+        with self._guard:
+            lock = self._prep_locks.setdefault(key, threading.Lock())
+        with lock:
+            if key not in self._preps:
+                self._preps[key] = fit_preprocessing(fit_rows, LAYOUT, self.config.exact_median)
+            return self._preps[key]
+
     def _run(self, tasks: Sequence[Callable[[], None]]) -> None:
         if self._workers() <= 1 or len(tasks) <= 1:
             for t in tasks:
@@ -129,8 +151,9 @@ class Experiment:
                 return
             rows = self.rows
             train = rows.where(F.col("split") == "train")
-            model = fit_model(train, name, LAYOUT, self.config.settings, self._class_counts("train"),
-                              exact_median=self.config.exact_median)
+            prep = self._shared_prep("holdout", train)
+            model = fit_with_preprocessing(prep, train, name, LAYOUT, self.config.settings,
+                                           self._class_counts("train"))
             scored = score(model, rows, keep=("order_id", LABEL, "split"))
             scored.write.mode("overwrite").parquet(target)
 
@@ -165,8 +188,8 @@ class Experiment:
             fit_rows = train_rows.where(F.col("fold") != fold)
             held = train_rows.where(F.col("fold") == fold)
             counts = {int(r[LABEL]): int(r["count"]) for r in fit_rows.groupBy(LABEL).count().collect()}
-            model = fit_model(fit_rows, name, LAYOUT, self.config.settings, counts,
-                              exact_median=self.config.exact_median)
+            prep = self._shared_prep(f"fold{fold}", fit_rows)
+            model = fit_with_preprocessing(prep, fit_rows, name, LAYOUT, self.config.settings, counts)
             scored = score(model, held)
             metrics.threshold_metrics(scored, label=LABEL).select("f1").write.mode("overwrite").parquet(target)
 
