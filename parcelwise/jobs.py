@@ -442,6 +442,11 @@ def gradient_boosting(spark: SparkSession, input_dir: str) -> DataFrame:
     return _test_predictions(spark, input_dir, "gradient_boosting")
 
 
+def fit_pipeline(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The three fitted hold-out units (preprocessing plus classifier), described stage by stage."""
+    return _experiment(spark, input_dir).fitted_pipelines()
+
+
 def score_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every model row scored by each hold-out model (the scores table written by the fits)."""
     scores = _experiment(spark, input_dir).holdout()

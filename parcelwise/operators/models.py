@@ -128,3 +128,33 @@ def score(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ("order
     out = model.transform(rows)
     p1 = vector_to_array(F.col("probability")).getItem(1).cast("double")
     return out.select(*keep, F.when(p1 > 0.5, 1).otherwise(0).cast("int").alias("prediction"), p1.alias("score"))
+
+
+def describe_pipeline(model: PipelineModel) -> list[tuple[int, str, str]]:
+    """(stage index, stage, detail) for each stage of a fitted preprocessing-plus-classifier unit."""
+    rows = []
+    for i, stage in enumerate(model.stages):
+        kind = type(stage).__name__
+        if kind == "MedianScalerModel":
+            detail = f"median fill and scaling of {len(stage.medians)} numeric features"
+        elif kind == "SQLTransformer":
+            detail = "categorical gaps filled with 'missing'"
+        elif kind == "StringIndexerModel":
+            detail = "; ".join(f"{c}: {len(labels)} categories"
+                               for c, labels in zip(stage.getInputCols(), stage.labelsArray))
+        elif kind == "OneHotEncoderModel":
+            sizes = [n - 1 if stage.getDropLast() else n for n in stage.categorySizes]
+            detail = f"one-hot blocks of sizes {sizes}, unseen values as zeros"
+        elif kind == "VectorAssembler":
+            detail = f"{len(stage.getInputCols())} inputs assembled into one vector"
+        elif kind == "LogisticRegressionModel":
+            detail = (f"{stage.numFeatures} features, {stage.summary.totalIterations} iterations, "
+                      f"regParam {stage.getRegParam():.6g}")
+        elif kind == "RandomForestClassificationModel":
+            detail = f"{stage.numFeatures} features, {stage.getNumTrees} trees, {stage.totalNumNodes} nodes"
+        elif kind == "GBTClassificationModel":
+            detail = f"{stage.numFeatures} features, {stage.getNumTrees} trees, {stage.totalNumNodes} nodes"
+        else:
+            detail = ""
+        rows.append((i, kind, detail))
+    return rows

@@ -29,6 +29,7 @@ from parcelwise.operators import metrics, splits
 from parcelwise.operators.models import (
     MODEL_NAMES,
     ModelSettings,
+    describe_pipeline,
     fit_model,
     fit_preprocessing,
     fit_with_preprocessing,
@@ -145,9 +146,10 @@ class Experiment:
     # -- hold-out ----------------------------------------------------------
     def _holdout_task(self, name: str) -> Callable[[], None]:
         target = self.path("scores", f"model={name}")
+        described = self.path("pipelines", f"model={name}")
 
         def task() -> None:
-            if _done(self.spark, target):
+            if _done(self.spark, target) and _done(self.spark, described):
                 return
             rows = self.rows
             train = rows.where(F.col("split") == "train")
@@ -156,6 +158,8 @@ class Experiment:
                                            self._class_counts("train"))
             scored = score(model, rows, keep=("order_id", LABEL, "split"))
             scored.write.mode("overwrite").parquet(target)
+            stages = self.spark.createDataFrame(describe_pipeline(model), "stage_index int, stage string, detail string")
+            stages.coalesce(1).write.mode("overwrite").parquet(described)
 
         return task
 
@@ -166,6 +170,12 @@ class Experiment:
         scores = self.spark.read.parquet(self.path("scores"))
         return scores.where(F.col("model").isin(list(models)))
 
+    def fitted_pipelines(self, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
+        """Per model, one row per stage of its fitted hold-out pipeline: ``model, stage_index, stage, detail``."""
+        self.holdout(models)
+        described = self.spark.read.parquet(self.path("pipelines")).where(F.col("model").isin(list(models)))
+        return described.select("model", "stage_index", "stage", "detail")
+
     def test_predictions(self, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
         """Test-row predictions per model: ``model, order_id, on_time, prediction, score``."""
         scores = self.holdout(models)

@@ -97,3 +97,14 @@ def test_learning_curve_sizes(experiment):
     assert sorted(r["train_size"] for r in curve) == sorted(experiment.curve_sizes())
     for r in curve:
         assert 0 <= r["train_f1"] <= 1 and 0 <= r["validation_f1"] <= 1
+
+
+def test_fitted_pipelines_describe_every_stage(experiment):
+    rows = experiment.fitted_pipelines().collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r["model"], []).append((r["stage_index"], r["stage"]))
+    assert sorted(by_model) == sorted(MODEL_NAMES)
+    for stages in by_model.values():
+        names = [s for _, s in sorted(stages)]
+        assert names[0] == "MedianScalerModel" and names[-2] == "VectorAssembler" and len(names) == 6
