@@ -43,6 +43,9 @@ log = logging.getLogger(__name__)
 
 LAYOUT = FeatureLayout(NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
+#: Version of the experiment outputs; part of the run folder name, so changed code never reuses old fits.
+EXPERIMENT_VERSION = "2"
+
 
 @dataclass(frozen=True)
 class ExperimentConfig:
@@ -58,7 +61,7 @@ class ExperimentConfig:
 
     def key(self) -> str:
         s = self.settings
-        return (f"seed{self.seed}-test{self.test_fraction}-k{self.n_folds}-lr{s.lr_c}x{s.lr_max_iter}"
+        return (f"v{EXPERIMENT_VERSION}-seed{self.seed}-test{self.test_fraction}-k{self.n_folds}-lr{s.lr_c}x{s.lr_max_iter}"
                 f"-rf{s.rf_trees}x{s.rf_max_depth}x{s.rf_max_bins}-gbt{s.gbt_rounds}x{s.gbt_max_depth}"
                 f"x{s.gbt_step}-med{'exact' if self.exact_median else 'approx'}")
 
