@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import fingerprint, sharding
+from parcelwise.llm import bpe, fingerprint, packing, sharding, token_count
 from parcelwise.session import fresh_folder
 
 
@@ -13,6 +15,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes; ``slot`` is the place in the shard."""
     placed = sharding.shard_documents(_table(spark, folder, "documents"), fresh_folder(spark, "llm", "slot_map"), n_shards=16)
@@ -30,3 +36,34 @@ def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprint.printed(F.col("sketch")).alias("fingerprint"),
         fingerprint.printed(F.col("edited_sketch")).alias("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded as byte-level BPE tokens and decoded again, as digests."""
+    with open(_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        description = file.read()
+    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), description), description)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of all documents, and which have more than 4096."""
+    with open(_tokenizer("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return token_count.count_tokens(_table(spark, folder, "documents"), model).withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def packed(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens, with a checksum for each piece."""
+    return _packed(_table(spark, folder, "documents"))
+
+
+def _packed(documents: DataFrame) -> DataFrame:
+    with open(_tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = packing.pack_documents(documents, file.read(), end_id=2)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+    )
