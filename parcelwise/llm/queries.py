@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import bpe, fingerprint, packing, sharding, token_count
+from parcelwise.llm import bpe, fingerprint, packing, sharding, token_count, vector_dup
 from parcelwise.session import fresh_folder
 
 
@@ -67,3 +67,8 @@ def _packed(documents: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
     )
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings with their links at a cosine of 0.95 and their component."""
+    return vector_dup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
