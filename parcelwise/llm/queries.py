@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import bpe, fingerprint, packing, sharding, token_count, vector_dup
+from parcelwise.llm import bpe, fingerprint, near_dup, packing, sharding, token_count, vector_dup
 from parcelwise.session import fresh_folder
 
 
@@ -72,3 +72,8 @@ def _packed(documents: DataFrame) -> DataFrame:
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings with their links at a cosine of 0.95 and their component."""
     return vector_dup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their component of texts that share 85 % of their three-word shingles."""
+    return near_dup.near_duplicates(_table(spark, folder, "documents"))
