@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.llm.expressions import spread_join
 from parcelwise.session import ensure_checkpoint_dir
 
 
 def _moved(links: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Put each node's parent in its place.
-
-    Two join columns make Spark exchange both sides for this join, so adaptive execution can split
-    a node that very many links share.
-    """
-    to = parents.select(F.col("node").alias(column), F.hash("node").alias("_h"), F.col("parent").alias("_p"))
-    return links.withColumn("_h", F.hash(column)).join(to, [column, "_h"]).drop(column, "_h").withColumnRenamed("_p", column)
+    """Put each node's parent in its place."""
+    to = parents.select(F.col("node").alias(column), F.col("parent").alias("_p"))
+    return spread_join(links, to, column).drop(column).withColumnRenamed("_p", column)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

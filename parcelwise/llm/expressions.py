@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,13 @@ def shingle_hashes(found: Column, length: int) -> Column:
         )
 
     return bound(found, hashes)
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key``, of which ``right`` has one row each and ``left`` may have very many.
+
+    A second join column makes Spark exchange both sides for this join even if ``right`` was
+    grouped by the key, so adaptive execution can split a key that is frequent in ``left``.
+    """
+    spread = F.hash(key).alias("_spread")
+    return left.select("*", spread).join(right.select("*", spread), [key, "_spread"], how).drop("_spread")

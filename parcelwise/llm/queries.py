@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import bpe, fingerprint, near_dup, packing, sharding, token_count, vector_dup
+from parcelwise.llm import bpe, fingerprint, language, line_dedup, near_dup, packing, sharding, token_count, vector_dup
 from parcelwise.session import fresh_folder
 
 
@@ -77,3 +77,17 @@ def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with their component of texts that share 85 % of their three-word shingles."""
     return near_dup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learned from two thirds of the labelled ones; ``held_out`` marks the others."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language.fit(documents.filter(~held_out))
+    found = language.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the blocks of lines that earlier documents have."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "lines_dropped", "words_dropped")
