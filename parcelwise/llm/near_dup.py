@@ -18,14 +18,22 @@ from parcelwise.llm import chunks, shingles
 from parcelwise.llm.components import connected_components
 from parcelwise.llm.store import written
 
-#: Band values in each of the two collections, and minhashes in a band value: a pair at a similarity
-#: of 0.85 shares a key with a chance of 0.9987, at 0.9 of 0.99996, and at 0.3 of 0.006.
-BANDS, ROWS = 10, 4
+#: Band values in each of the two collections.
+BANDS = 10
 #: Shingles whose documents one task compares, about.
 TASK_SHINGLES = 2_000_000
 
 
-def table_keys(sets: np.ndarray, ends: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+def band_rows(percent: int) -> int:
+    """Minhashes in a band value.
+
+    With 4, a pair at a similarity of 0.85 shares a key with a chance of 0.9988 and one at 0.3 of 0.006;
+    with 3, a pair at 0.8 shares one with a chance of 0.998.
+    """
+    return 4 if percent >= 85 else 3
+
+
+def table_keys(sets: np.ndarray, ends: np.ndarray, rows: int, bands: int = BANDS) -> np.ndarray:
     """The ``bands * bands`` table keys of each set, as rows; no set may be empty."""
     values = np.zeros((2 * bands, len(ends) - 1), np.uint64)
     times = shingles.odd_numbers(2 * bands * rows, 2).reshape(2 * bands, rows)
@@ -50,7 +58,7 @@ def joined_roots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new[new]
 
 
-def _signatures(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(length: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         found = []
@@ -62,7 +70,7 @@ def _signatures(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             keys = np.zeros((0, BANDS * BANDS), np.uint64)
             if full.any():
                 digest[0, full], digest[1, full] = np.add.reduceat(sets, bounds[:-1]), np.bitwise_xor.reduceat(sets, bounds[:-1])
-                keys = table_keys(sets, bounds)
+                keys = table_keys(sets, bounds, rows)
             found.append((np.diff(ends), digest, keys))
         if not found:
             continue
@@ -147,7 +155,7 @@ def near_duplicates(documents: DataFrame, length: int = 3, percent: int = 85) ->
     """
     source = documents.selectExpr("CAST(doc_id AS BIGINT) doc_id", "text")
     signed = source.filter("doc_id IS NOT NULL").mapInArrow(
-        lambda batches: _signatures(length, batches),
+        lambda batches: _signatures(length, band_rows(percent), batches),
         "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, root bigint, keys array<bigint>",
     )
     signed = written(signed, "signatures")

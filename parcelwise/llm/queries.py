@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import bpe, fingerprint, language, line_dedup, near_dup, packing, sharding, token_count, vector_dup
+from parcelwise.llm import (
+    bpe,
+    fingerprint,
+    language,
+    license_scan,
+    line_dedup,
+    near_dup,
+    packing,
+    sharding,
+    token_count,
+    vector_dup,
+)
 from parcelwise.session import fresh_folder
 
 
@@ -91,3 +102,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the blocks of lines that earlier documents have."""
     return line_dedup.drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "lines_dropped", "words_dropped")
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that all documents name or quote."""
+    return license_scan.scan_licenses(_table(spark, folder, "documents"))
