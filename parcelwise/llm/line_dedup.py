@@ -102,7 +102,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     gone = found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone"))
     gone = gone.withColumnRenamed("doc_id", "_doc")
 
-    rows = documents.join(gone, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    # this list grows with the documents, so it is never broadcast
+    rows = documents.join(gone.hint("merge"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     split = F.split("text", "\n")
     kept = F.filter(split, lambda x, i: ~F.array_contains("_gone", i))
     lost = F.filter(split, lambda x, i: F.array_contains("_gone", i))
