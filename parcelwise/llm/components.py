@@ -15,13 +15,24 @@ def _moved(links: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return spread_join(links, to, column).drop(column).withColumnRenamed("_p", column)
 
 
+def _to_roots(parents: DataFrame) -> DataFrame:
+    """Point every node to the root of its tree; each step doubles how far a node looks."""
+    while True:
+        onward = parents.select(F.col("node").alias("parent"), F.col("parent").alias("_p"))
+        steps = spread_join(parents, onward, "parent").select("node", F.col("_p").alias("parent"), (F.col("_p") != F.col("parent")).alias("moved"))
+        steps = steps.checkpoint()
+        parents = steps.select("node", "parent")
+        if steps.filter("moved").isEmpty():
+            return parents
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every node that has a link the smallest node it can reach: node, component.
 
     ``links`` has two bigint columns, a and b, in any order and number; loops and repeats do no
     harm, and an empty table gives an empty result.  Each round points nodes to their smallest
-    neighbour, and on to that one's, then shrinks the graph to what nodes point to; a few rounds
-    leave no link.  Rounds are cut by checkpoints, so a lost executor repeats one at most.
+    neighbour, follows these pointers to their roots, and shrinks the graph to the roots, which are
+    half of its nodes at most.  Rounds are cut by checkpoints, so a lost executor repeats one at most.
     """
     ensure_checkpoint_dir(links.sparkSession)
     a, b = F.least("a", "b"), F.greatest("a", "b")
@@ -30,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         both = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("to")), F.struct(F.col("b").alias("node"), F.col("a").alias("to")))).alias("l"))
         parents = both.groupBy("l.node").agg(F.least("node", F.min("l.to")).alias("parent"))
-        parents = _moved(parents, "parent", parents).select("node", "parent").checkpoint()
+        parents = _to_roots(parents)
         rounds.append(parents)
         shrunk = _moved(_moved(links, "a", parents), "b", parents)
         links = shrunk.select(a.alias("a"), b.alias("b")).filter("a < b").distinct().checkpoint()

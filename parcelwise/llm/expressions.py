@@ -36,7 +36,8 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     """Join on ``key``, of which ``right`` has one row each and ``left`` may have very many.
 
     A second join column makes Spark exchange both sides for this join even if ``right`` was
-    grouped by the key, so adaptive execution can split a key that is frequent in ``left``.
+    grouped by the key, so adaptive execution can split a key that is frequent in ``left``.  Both
+    sides grow with the input, so neither is broadcast through the driver.
     """
     spread = F.hash(key).alias("_spread")
-    return left.select("*", spread).join(right.select("*", spread), [key, "_spread"], how).drop("_spread")
+    return left.select("*", spread).join(right.select("*", spread).hint("merge"), [key, "_spread"], how).drop("_spread")

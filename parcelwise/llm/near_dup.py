@@ -190,11 +190,14 @@ def near_duplicates(documents: DataFrame, length: int = 3, percent: int = 85) ->
         sizes = np.concatenate([np.diff(ends) for _, ends in parts])
         found = linked(np.concatenate([s for s, _ in parts]), np.concatenate([[0], np.cumsum(sizes)]), percent)
         moved = found != np.arange(len(found))
-        return pa.table({"a": ids[order][moved], "b": ids[order][found[moved]]})
-
-    texts = source.join(dealt, "doc_id")
-    links = texts.groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint")
-    components = connected_components(links)
+        return pa.table({"a": ids[order][moved], "b": ids[order][found[moved]], "whole": np.full(int(moved.sum()), table["bucket"][0].as_py() < 0)})
+
+    # this list grows with the documents, so it is never broadcast
+    texts = source.join(dealt.hint("merge"), "doc_id")
+    links = written(texts.groupBy("bucket", "low", "high").applyInArrow(compare, "a bigint, b bigint, whole boolean"), "links")
+    # a cluster that one task has seen whole is done: each document is linked to the smallest it reaches
+    done = links.filter("whole").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    components = done.union(connected_components(links.filter("NOT whole").select("a", "b")))
     known = groups.join(components.withColumnRenamed("component", "found"), "node", "left").select(
         "component", "digest", "digest2", F.coalesce("found", "node").alias("component_id")
     )
