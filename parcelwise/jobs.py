@@ -9,6 +9,7 @@ never append to it.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -513,10 +514,14 @@ STREAM_FILES_PER_BATCH = 1000
 
 
 def delivered_orders_stream(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Drain ``store_orders`` as a stream into the labelled delivered-orders table and return it."""
-    folder = run_folder(spark, input_dir, f"delivered_orders_stream_v{STREAM_VERSION}", tables=("store_orders",))
+    """Drain ``store_orders`` as a stream into the labelled delivered-orders table and return it.
+
+    Progress is kept for the source's path, so a later run reads only files that have come since.
+    """
+    source = table_path(input_dir, "store_orders")
+    folder = shared_folder(spark, "streams", f"delivered_orders_v{STREAM_VERSION}", hashlib.sha1(source.encode()).hexdigest()[:16])
     return run_delivered_orders_stream(
-        spark, table_path(input_dir, "store_orders"), f"{folder}/table", f"{folder}/checkpoint",
+        spark, source, f"{folder}/table", f"{folder}/checkpoint",
         max_files_per_trigger=STREAM_FILES_PER_BATCH,
     )
 

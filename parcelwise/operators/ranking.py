@@ -28,12 +28,11 @@ from pyspark.sql import functions as F
 
 #: Target rows per bucket; a bucket is sorted inside one task.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
 
 
 def buckets_for(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Number of buckets so each holds about ``rows_per_bucket`` rows (at least 16, at most 1024)."""
-    return int(min(MAX_BUCKETS, max(16, math.ceil(max(n_rows, 1) / rows_per_bucket))))
+    """Number of buckets so each holds about ``rows_per_bucket`` rows (at least 16)."""
+    return max(16, math.ceil(max(n_rows, 1) / rows_per_bucket))
 
 
 def seeded_hash(seed: int, salt: str, *cols: str | Column) -> Column:
@@ -41,6 +40,12 @@ def seeded_hash(seed: int, salt: str, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(f"{seed}:{salt}"), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+def _hash_range(hashed: Column, buckets: int) -> Column:
+    """The number of the hash's range among ``buckets`` equal ones, in the order of the hashes."""
+    leading = F.shiftright(hashed, 32) + F.lit(1 << 31)
+    return F.shiftright(leading * F.lit(buckets), 32).cast("int")
+
+
 def _offsets(totals: DataFrame, by: Sequence[str], bucket: str, cols: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     return totals.select(
@@ -62,11 +67,12 @@ def seeded_rank(
 
     ``key`` must be unique within a group.  The order is (hash, key), where the
     hash covers ``seed``, ``salt``, ``hash_cols`` and ``key``; the same data and
-    seed give the same ranks under any partitioning.
+    seed give the same ranks under any partitioning and any number of buckets,
+    which are equal ranges of the hash.
     """
     by = list(by)
     h = seeded_hash(seed, salt, *hash_cols, key)
-    rows = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)).cast("int"))
+    rows = df.withColumn("_h", h).withColumn("_b", _hash_range(F.col("_h"), buckets))
     totals = rows.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(totals, by, "_b", ["_n"])
     w = Window.partitionBy(*by, "_b").orderBy("_h", key)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job relies on; applied by :func:`local_session` and
 #: recommended for cluster sessions.
@@ -82,24 +84,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the given inputs' file names, sizes and modification times.
 
     Run folders are keyed by it, so results of an earlier run are reused only
-    when the inputs are unchanged.
+    when the inputs are unchanged.  Spark lists the files and reduces them to one row.
     """
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
-    for p in sorted(paths):
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        if not fs.exists(hpath):
-            digest.update(f"{p}:missing".encode())
-            continue
-        it = fs.listFiles(hpath, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            digest.update(e.encode())
+    there = [p for p in sorted(paths) if path_exists(spark, p)]
+    digest = hashlib.sha1(repr(sorted(set(paths) - set(there))).encode())
+    if there:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(there)
+        known = F.xxhash64("path", "length", "modificationTime")
+        digest.update(repr(tuple(files.agg(F.count("*"), F.bit_xor(known), F.sum("length")).first())).encode())
     return digest.hexdigest()[:16]

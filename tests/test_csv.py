@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from parcelwise.sources.catalog import MissingColumnError
-from parcelwise.sources.csv import read_csv_table
+from parcelwise.sources.csv import read_csv_strings, read_csv_table
 from parcelwise.sources.sinks import read_metrics_csv, write_metrics_csv, write_partitioned
 
 
@@ -73,3 +73,8 @@ def test_partitioned_sink_replaces_written_partitions(spark):
     write_partitioned(spark.createDataFrame([("a", 5)], "model string, v int"), folder)
     got = sorted(map(tuple, spark.read.parquet(folder).select("model", "v").collect()))
     assert got == [("a", 5), ("b", 2)]
+
+
+def test_quoted_empty_text_is_no_gap(spark):
+    df = read_csv_strings(spark, _write('id,text\n1,""\n2,\n3,x\n'))
+    assert {r["id"]: r["text"] for r in df.collect()} == {"1": "", "2": None, "3": "x"}

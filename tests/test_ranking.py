@@ -1,5 +1,6 @@
 """Distributed ranks and running totals against brute force."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.operators.ranking import running_totals, seeded_rank
@@ -21,12 +22,12 @@ def test_running_totals_match_prefix_sums(spark):
         assert have == want
 
 
-def test_seeded_rank_is_a_permutation_in_hash_order(spark):
+@pytest.mark.parametrize("buckets", [1, 16, 64, 5000])
+def test_seeded_rank_follows_the_hash_for_any_number_of_buckets(spark, buckets):
     df = spark.range(3000).select(F.format_string("k%d", "id").alias("key"), (F.col("id") % 2).alias("c"))
-    ranked = seeded_rank(df, "key", seed=5, salt="t", by=["c"], buckets=23)
+    ranked = seeded_rank(df, "key", seed=5, salt="t", by=["c"], buckets=buckets)
     hashed = df.withColumn("h", F.xxhash64(F.lit("5:t"), F.col("key"))).collect()
     got = {r["key"]: r["rank"] for r in ranked.collect()}
     for c in (0, 1):
-        members = [r for r in hashed if r["c"] == c]
-        by_bucket = sorted(members, key=lambda r: (r["h"] % 23, r["h"], r["key"]))
-        assert [got[r["key"]] for r in by_bucket] == list(range(1, len(members) + 1))
+        members = sorted((r["h"], r["key"]) for r in hashed if r["c"] == c)
+        assert [got[key] for _, key in members] == list(range(1, len(members) + 1))

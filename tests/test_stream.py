@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import datetime
 
+from parcelwise import jobs
 from parcelwise.sources.schemas import SCHEMAS
 from parcelwise.streaming.delivered import run_delivered_orders_stream
 
@@ -35,3 +36,14 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert sorted(map(tuple, got.collect())) == [("a", 0, 1), ("c", 1, 0), ("d", None, 0)]
     again = run_delivered_orders_stream(spark, src, sink, ckpt)
     assert again.count() == 3
+
+
+def test_job_keeps_its_progress_when_files_arrive(spark):
+    base = tempfile.mkdtemp(prefix="parcelwise-stream-")
+    source = os.path.join(base, "store_orders.parquet")
+    _orders(spark, [row("a", datetime(2021, 3, 5), datetime(2021, 3, 4, 12))]).coalesce(1).write.parquet(source)
+    assert jobs.delivered_orders_stream(spark, base).count() == 1
+    (read,) = [os.path.join(source, f) for f in os.listdir(source) if f.endswith(".parquet")]
+    _orders(spark, [row("b", datetime(2021, 3, 5), datetime(2021, 3, 9))]).coalesce(1).write.mode("append").parquet(source)
+    os.truncate(read, 0)  # a second reading of the first file would fail
+    assert {r["order_id"] for r in jobs.delivered_orders_stream(spark, base).collect()} == {"a", "b"}
