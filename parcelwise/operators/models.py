@@ -25,6 +25,10 @@ from parcelwise.operators.preprocess import FeatureLayout, preprocessing_stages,
 MODEL_NAMES = ("logistic_regression", "random_forest", "gradient_boosting")
 
 
+#: Rows that one partition holds while a classifier is fitted, once there are more than 16 times as many.
+FIT_PARTITION_ROWS = 250_000
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """Hyper-parameters of the three classifiers."""
@@ -95,6 +99,15 @@ def fit_preprocessing(train: DataFrame, layout: FeatureLayout, exact_median: boo
     return Pipeline(stages=[*preprocessing_stages(layout, exact_median), FeatureAssembler(layout)]).fit(train)
 
 
+def repeatable(train: DataFrame, n_rows: int, key: str = "order_id") -> DataFrame:
+    """The same rows, placed by ``key`` alone.
+
+    Tree learners sample rows by partition and place, so a fixed layout makes a fit repeatable on
+    any number of cores.
+    """
+    return train.repartition(max(16, n_rows // FIT_PARTITION_ROWS), key).sortWithinPartitions(key)
+
+
 def fit_with_preprocessing(
     prep: PipelineModel, train: DataFrame, name: str, layout: FeatureLayout, settings: ModelSettings,
     counts: dict[int, int], label: str = "on_time", balanced_forest: bool = True,
@@ -107,7 +120,7 @@ def fit_with_preprocessing(
     weighted = is_weighted(name, balanced_forest)
     data = with_class_weights(train, counts, label) if weighted else train
     clf = classifier(name, settings, sum(counts.values()), weighted, layout.features_col, label)
-    return PipelineModel(stages=[*prep.stages, clf.fit(prep.transform(data))])
+    return PipelineModel(stages=[*prep.stages, clf.fit(prep.transform(repeatable(data, sum(counts.values()))))])
 
 
 def fit_model(

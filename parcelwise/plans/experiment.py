@@ -15,11 +15,12 @@ training part) share one preprocessing fit.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ log = logging.getLogger(__name__)
 LAYOUT = FeatureLayout(NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
 #: Version of the experiment outputs; part of the run folder name, so changed code never reuses old fits.
-EXPERIMENT_VERSION = "2"
+EXPERIMENT_VERSION = "3"
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,15 @@ class ExperimentConfig:
     parallelism: int | None = None
     exact_median: bool = True
 
+    def __post_init__(self) -> None:
+        """One seed decides the split, the folds and the models."""
+        object.__setattr__(self, "settings", self.settings.with_seed(self.seed))
+
     def key(self) -> str:
-        s = self.settings
-        return (f"v{EXPERIMENT_VERSION}-seed{self.seed}-test{self.test_fraction}-k{self.n_folds}-lr{s.lr_c}x{s.lr_max_iter}"
-                f"-rf{s.rf_trees}x{s.rf_max_depth}x{s.rf_max_bins}-gbt{s.gbt_rounds}x{s.gbt_max_depth}"
-                f"x{s.gbt_step}-med{'exact' if self.exact_median else 'approx'}")
+        """A folder name that differs whenever a setting does that can change a result."""
+        every = asdict(self)
+        del every["parallelism"]
+        return f"v{EXPERIMENT_VERSION}-seed{self.seed}-{hashlib.sha1(repr(sorted(every.items())).encode()).hexdigest()[:12]}"
 
 
 def _done(spark: SparkSession, path: str) -> bool:
