@@ -60,7 +60,8 @@ def joined_roots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _signatures(length: int, rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        unnamed = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+        ids = batch.column("doc_id").fill_null(0).to_numpy()
         found = []
         for part in chunks.sliced(iter([batch]), limit=shingles.SLICE_BYTES):
             sets, ends = shingles.shingle_sets(chunks.text_column(part), length)
@@ -78,7 +79,8 @@ def _signatures(length: int, rows: int, batches: Iterator[pa.RecordBatch]) -> It
         full = np.flatnonzero(sizes)
         root, counts, kept = ids.copy(), np.zeros(len(ids), np.int64), np.zeros(0, np.int64)
         if len(full):
-            keys = np.concatenate([f[2] for f in found])
+            keys = np.concatenate([f[2] for f in found])[~unnamed[full]]
+            full = full[~unnamed[full]]
             order = np.argsort(ids[full], kind="stable")  # so that the smallest row has the smallest id
             full, keys = full[order], keys[order]
             at, first = joined_roots(keys)
@@ -91,7 +93,7 @@ def _signatures(length: int, rows: int, batches: Iterator[pa.RecordBatch]) -> It
             kept = kept[np.argsort(owner, kind="stable")]
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(kept, pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest), pa.array(root), lists],
+            [pa.array(ids, mask=unnamed), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest), pa.array(root, mask=unnamed), lists],
             ["doc_id", "n_shingles", "digest", "digest2", "root", "keys"],
         )
 
@@ -146,15 +148,15 @@ def near_duplicates(documents: DataFrame, length: int = 3, percent: int = 85) ->
     A set holds the distinct runs of ``length`` words of the whole text; with fewer words, all of them
     as one; a text without words, or null, has an empty set and no links.  Returns a row for each
     document: doc_id, n_shingles, component_id (the smallest doc_id reachable) and kept (doc_id is
-    component_id).  Rows that share a doc_id count as one document; rows without one have no links.
-    Other columns are not read.
+    component_id).  Rows that share a doc_id count as one document; rows without one have no links, a
+    null component_id, and are kept.  Other columns are not read.
 
     Steps: each task joins its documents that share a key and sends on one of them for each key, so no
     key stays large; keys then join these into clusters that no link leaves; equal sets are compared
     once; clusters too large for a task are compared in pairs of blocks.
     """
     source = documents.selectExpr("CAST(doc_id AS BIGINT) doc_id", "text")
-    signed = source.filter("doc_id IS NOT NULL").mapInArrow(
+    signed = source.mapInArrow(
         lambda batches: _signatures(length, band_rows(percent), batches),
         "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, root bigint, keys array<bigint>",
     )
@@ -204,4 +206,4 @@ def near_duplicates(documents: DataFrame, length: int = 3, percent: int = 85) ->
     member = sets.join(known, ["component", "digest", "digest2"]).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     rows = signed.select("doc_id", "n_shingles").join(member, "doc_id", "left")
     rows = rows.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return rows.withColumn("kept", F.col("component_id") == F.col("doc_id"))
+    return rows.withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))

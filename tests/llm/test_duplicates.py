@@ -54,6 +54,14 @@ def test_near_duplicates(documents, monkeypatch, task_shingles):
     assert near_dup.near_duplicates(documents([])).count() == 0
 
 
+def test_documents_without_an_id_are_kept_unlinked(spark):
+    rows = [(None, "one two three four"), (4, "one two three four"), (None, None), (9, "one two three four"), (9, "one two three four")]
+    for kept in (rows, rows[:1]):
+        got = near_dup.near_duplicates(spark.createDataFrame(kept, "doc_id bigint, text string")).collect()
+        want = [(None, 2, None, True), (4, 2, 4, True), (None, 0, None, True), (9, 2, 4, False), (9, 2, 4, False)][: len(kept)]
+        assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(5, 16))
