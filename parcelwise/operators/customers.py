@@ -10,6 +10,16 @@ from parcelwise.operators.orders import delivered_orders
 from parcelwise.operators.payments import order_payment_sums
 
 
+def with_customer(orders: DataFrame, per_customer: DataFrame) -> DataFrame:
+    """Add to each order the columns of its customer, of which ``per_customer`` has one row.
+
+    The second join column makes Spark exchange both sides for this join, even if they were grouped by
+    customer before; adaptive execution can then split a customer who holds many of the orders.
+    """
+    spread = F.hash("customer_id").alias("_spread")
+    return orders.select("*", spread).join(per_customer.select("*", spread), ["customer_id", "_spread"], "left").drop("_spread")
+
+
 def orders_with_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each distinct delivered order with its payment sum, null when it has no payment row.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions import great_circle_km
 from parcelwise.operators.baskets import distinct_items
+from parcelwise.operators.customers import with_customer
 from parcelwise.operators.orders import delivered_orders
 
 
@@ -50,16 +51,15 @@ def item_routes(
 ) -> DataFrame:
     """Per distinct order line: the seller's position and, for delivered orders, the customer's.
 
-    The line-to-order join keys on ``order_id``, which both sides are already
-    partitioned on after their de-duplication, so it adds no exchange.
+    Each order meets its customer before it meets its lines, so lines are
+    never shuffled by customer.
     """
     centroids = zip_centroids(geolocation)
     lines = distinct_items(items).select("order_id", "order_item_id", "seller_id")
-    lines = lines.join(seller_locations(sellers, centroids), "seller_id", "left")
     buyers = delivered_orders(orders, ["order_id", "customer_id"]).select("order_id", "customer_id")
-    lines = lines.join(buyers, "order_id", "left")
     places = customer_locations(customers, centroids).select("customer_id", "customer_lat", "customer_lng")
-    lines = lines.join(places, "customer_id", "left")
+    lines = lines.join(with_customer(buyers, places), "order_id", "left")
+    lines = lines.join(seller_locations(sellers, centroids), "seller_id", "left")
     return lines.select(
         "order_id", "order_item_id", "seller_id", "seller_lat", "seller_lng",
         "customer_id", "customer_lat", "customer_lng",

@@ -45,6 +45,9 @@ class ModelSettings:
     gbt_step: float = 0.1
     gbt_max_bins: int = 32
     checkpoint_interval: int = 10
+    #: Labelled rows that a classifier is fitted on at most, about: a forest, which the driver
+    #: holds, grows with them.  Preprocessing, scores and metrics always cover all rows.
+    max_fit_rows: int = 1_000_000
 
     def with_seed(self, seed: int) -> "ModelSettings":
         return replace(self, seed=seed)
@@ -108,6 +111,14 @@ def repeatable(train: DataFrame, n_rows: int, key: str = "order_id") -> DataFram
     return train.repartition(max(16, n_rows // FIT_PARTITION_ROWS), key).sortWithinPartitions(key)
 
 
+def fit_sample(train: DataFrame, n_rows: int, settings: ModelSettings, key: str = "order_id") -> DataFrame:
+    """About ``max_fit_rows`` of the ``n_rows`` training rows, chosen by a seeded hash of their key; all if they are fewer."""
+    if n_rows <= settings.max_fit_rows:
+        return train
+    place = F.pmod(F.xxhash64(F.lit("fit"), F.lit(settings.seed), F.col(key)), F.lit(1 << 30))
+    return train.where(place < int(settings.max_fit_rows / n_rows * (1 << 30)))
+
+
 def fit_with_preprocessing(
     prep: PipelineModel, train: DataFrame, name: str, layout: FeatureLayout, settings: ModelSettings,
     counts: dict[int, int], label: str = "on_time", balanced_forest: bool = True,
@@ -115,12 +126,14 @@ def fit_with_preprocessing(
     """Fit one classifier on ``train`` after a preprocessing model fitted on the same rows.
 
     The result is one pipeline model, preprocessing followed by the
-    classifier, exactly as if both had been fitted together.
+    classifier.  The classifier sees at most ``settings.max_fit_rows`` rows.
     """
+    n_rows = sum(counts.values())
+    n_fit = min(n_rows, settings.max_fit_rows)
     weighted = is_weighted(name, balanced_forest)
     data = with_class_weights(train, counts, label) if weighted else train
-    clf = classifier(name, settings, sum(counts.values()), weighted, layout.features_col, label)
-    return PipelineModel(stages=[*prep.stages, clf.fit(prep.transform(repeatable(data, sum(counts.values()))))])
+    clf = classifier(name, settings, n_fit, weighted, layout.features_col, label)
+    return PipelineModel(stages=[*prep.stages, clf.fit(prep.transform(repeatable(fit_sample(data, n_rows, settings), n_fit)))])
 
 
 def fit_model(

@@ -238,8 +238,8 @@ class Experiment:
             n_train = sum(self._class_counts("train").values())
             splits.nested_training_subsets(
                 train, self.curve_sizes(), "order_id", self.config.n_folds, self.config.seed, n_train
-            ).write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+            ).write.mode("overwrite").partitionBy("fold", "train_size").parquet(target)
+        return self.spark.read.schema("fold int, train_size bigint, order_id string").parquet(target)
 
     def _curve_task(self, fold: int, size: int) -> Callable[[], None]:
         target = self.path("curve_scores", f"fold={fold}", f"train_size={size}")

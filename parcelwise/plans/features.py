@@ -34,7 +34,7 @@ from parcelwise.operators.baskets import (
     distinct_items,
     with_volume,
 )
-from parcelwise.operators.customers import history_from_paid_orders
+from parcelwise.operators.customers import history_from_paid_orders, with_customer
 from parcelwise.operators.geo import customer_locations, seller_locations, zip_centroids
 from parcelwise.operators.orders import delivered_orders, with_delivery_label, with_time_features
 from parcelwise.operators.payments import payment_profile
@@ -147,7 +147,7 @@ def order_features(tables: Mapping[str, DataFrame]) -> DataFrame:
         "customer_id", "customer_zip_code_prefix", "customer_lat", "customer_lng"
     )
     per_customer = history.join(places, "customer_id", "left")
-    buyer = orders.select("order_id", "customer_id").join(per_customer, "customer_id", "left").drop("customer_id")
+    buyer = with_customer(orders.select("order_id", "customer_id"), per_customer).drop("customer_id")
 
     lines = distinct_items(tables["order_items"]).select("order_id", "product_id", "seller_id")
     baskets = with_volume(attach_products(lines, tables["products"])).groupBy("order_id").agg(*basket_aggregates())

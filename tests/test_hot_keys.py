@@ -10,6 +10,8 @@ from compare import assert_same
 from pyspark.sql import functions as F
 
 from parcelwise import jobs
+from parcelwise.operators.customers import with_customer
+from parcelwise.operators.orders import delivered_orders
 from parcelwise.plans.features import ORDER_FEATURES_SQL
 
 
@@ -81,3 +83,26 @@ def test_hot_customer_history(spark, skewed_dir):
     r = rows.agg(F.count(F.lit(1)).alias("n"), F.min("customer_n_orders").alias("lo"),
                  F.max("customer_n_orders").alias("hi")).first()
     assert r["n"] == r["lo"] == r["hi"] and r["n"] > 900
+
+
+def test_a_hot_customer_is_split(spark, skewed_dir):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        orders = delivered_orders(spark.read.parquet(f"{skewed_dir}/store_orders.parquet"), ["order_id", "customer_id"])
+        per_customer = orders.groupBy("customer_id").agg(F.count("*").alias("n"))
+        joined = with_customer(orders.select("order_id", "customer_id"), per_customer)
+        assert len(joined.collect()) == orders.count()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -6,12 +6,13 @@ full-size defaults of ModelSettings.
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.operators import metrics
-from parcelwise.operators.models import MODEL_NAMES, ModelSettings, fit_model, score
+from parcelwise.operators.models import MODEL_NAMES, ModelSettings, fit_model, fit_sample, score
 from parcelwise.plans.experiment import LAYOUT, Experiment, ExperimentConfig
 from parcelwise.plans.features import FEATURE_COLUMNS
 
@@ -70,6 +71,16 @@ def test_scores_are_probabilities_and_reproducible(spark, experiment, name):
     assert auc > 0.7, auc
 
 
+def test_only_the_rows_of_a_fit_are_bounded(features):
+    rows = features.where("on_time IS NOT NULL")
+    bounded = replace(SMALL, max_fit_rows=300)
+    assert 200 < fit_sample(rows, rows.count(), bounded).count() < 400
+    assert fit_sample(rows, rows.count(), SMALL) is rows
+    counts = {r["on_time"]: r["count"] for r in rows.groupBy("on_time").count().collect()}
+    model = fit_model(rows, "logistic_regression", LAYOUT, bounded, counts)
+    assert score(model, rows).count() == rows.count()
+
+
 def test_holdout_is_restartable_and_exact_in_size(spark, experiment):
     first = experiment.holdout_metrics().collect()
     again = experiment.holdout_metrics().collect()
