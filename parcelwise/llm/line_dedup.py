@@ -1,114 +1,120 @@
-"""Delete text that later documents repeat from earlier ones, by aligning their lines.
+"""Delete passages that later documents repeat from earlier ones.
 
-Documents meet through the lines they share: each line leads from a later document to the first one
-that holds it, so even a line of every document adds one pair each.  A pair is aligned as patience
-diff does, from lines that are rare, that is, occur once in either document, outwards.
+Every common passage of enough words is made of its shortest runs of neighbouring lines that have enough
+words.  So each run leads to the first document that holds it, whatever other documents hold its single
+lines, and the work grows with the number of lines, however many documents share a passage.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.llm.expressions import spread_join
+from parcelwise.llm.expressions import bound, spread_join
+from parcelwise.llm.shingles import mixed
 from parcelwise.llm.store import written
 
-#: Words that a common block must have to be deleted; shorter ones, such as headings, may repeat.
+#: Words that a common passage must have to be deleted; shorter ones, such as headings, may repeat.
 MIN_WORDS = 10
+#: Lines that are worked on at once, about; a document with more is worked on alone.
+_SLICE_LINES = 1 << 20
 
 
-def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of ``pairs``, sorted by the first number, in which the second rises too."""
-    tails: list[int] = []
-    ends: list[int] = []
-    before = []
-    for i, (_, q) in enumerate(pairs):
-        at = bisect_left(tails, q)
-        before.append(ends[at - 1] if at else -1)
-        tails[at : at + 1], ends[at : at + 1] = [q], [i]
-    chain, i = [], ends[-1] if ends else -1
-    while i >= 0:
-        chain.append(pairs[i])
-        i = before[i]
-    return chain[::-1]
+def shortest_runs(words: np.ndarray, owner: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the shortest runs of at least ``min_words`` words from each line on, and up to each line.
 
-
-def common_blocks(later: list[tuple[int, int, list[int]]]) -> list[list[int]]:
-    """Blocks of a later document's lines that stand together in an earlier one as well.
-
-    ``later`` lists, for each shared line, its number, its words and its numbers in the earlier
-    document.  Anchors are aligned first and grown over equal neighbours; what is left, as moved text, is aligned again.
+    Every line has a word, and a run stays within one ``owner``.  The runs inside any longer run cover it.
     """
-    places = {p: set(at) for p, _, at in later}
-    times: dict[int, int] = {}
-    for _, _, at in later:
-        times[at[0]] = times.get(at[0], 0) + 1
-    rare = [(p, at[0]) for p, _, at in later if len(at) == 1 and times[at[0]] == 1]
-    rest = [(p, at[0]) for p, _, at in later if len(at) > 1 or times[at[0]] > 1]
-    blocks, done = [], set()
-    for anchors in (sorted(rare), sorted(rest)):
-        while anchors := [a for a in anchors if a[0] not in done]:
-            for p, q in longest_rising(anchors):
-                if p in done:
-                    continue
-                first = last = p
-                while first - 1 not in done and q - (p - first) - 1 in places.get(first - 1, ()):
-                    first -= 1
-                while last + 1 not in done and q + (last - p) + 1 in places.get(last + 1, ()):
-                    last += 1
-                blocks.append([*range(first, last + 1)])
-                done.update(blocks[-1])
-    return blocks
-
-
-def _repeated(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.cumsum(words)
+    begins = ends - words
+    lines = np.arange(len(words))
+    first = np.concatenate([lines, np.searchsorted(begins, ends - min_words, side="right") - 1])
+    last = np.concatenate([np.searchsorted(ends, begins + min_words), lines])
+    inside = (first >= 0) & (last < len(words))
+    first, last = first[inside], last[inside]
+    same = owner[first] == owner[last]
+    both = np.unique(first[same] * len(words) + last[same])
+    return both // max(1, len(words)), both % max(1, len(words))
+
+
+def _runs(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, lines = [], []
-        for doc, shared in zip(batch.column("doc_id").to_pylist(), batch.column("shared").to_pylist()):
-            shared = [(s["line"], s["words"], s["at"]) for s in shared]
-            words = {p: n for p, n, _ in shared}
-            gone = [p for block in common_blocks(shared) if sum(words[p] for p in block) >= min_words for p in block]
-            if gone:
-                ids.append(doc)
-                lines.append(gone)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(lines, pa.list_(pa.int32()))], ["doc_id", "gone"])
+        ends = np.concatenate([[0], np.cumsum(batch.column("words").value_lengths().to_numpy(zero_copy_only=False))])
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + _SLICE_LINES, side="right")) - 1)
+            part = batch.slice(start, stop - start)
+            words = part.column("words").flatten().to_numpy().astype(np.int64)
+            lengths = np.diff(ends[start : stop + 1])
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            line = np.arange(len(words)) - np.repeat(ends[start:stop] - ends[start], lengths)
+            full = words > 0  # blank lines part no passage
+            hashes = part.column("hashes").flatten().to_numpy().view(np.uint64)[full]
+            owner, line = owner[full], line[full]
+            first, last = shortest_runs(words[full], owner, min_words)
+            run = np.zeros(len(first), np.uint64)
+            more = np.arange(len(first))
+            step = 0
+            while len(more):
+                run[more] = mixed(run[more] + hashes[first[more] + step])
+                step += 1
+                more = more[first[more] + step <= last[more]]
+            rows = pa.array(owner[first])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(rows), part.column("text_hash").take(rows), pa.array(run.view(np.int64)),
+                 pa.array(line[first].astype(np.int32)), pa.array(line[last].astype(np.int32))],
+                ["doc_id", "text_hash", "run", "first_line", "last_line"],
+            )
+            start = stop
+
+
+def _lines(text: Column) -> Column:
+    """The hash and the number of words of each line, as two arrays."""
+    def counted(lines: Column) -> Column:
+        words = F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, r"\s+"))))
+        return F.struct(F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"), words.alias("words"))
+
+    return bound(F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r"))), counted)
 
 
 def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Delete, from each document, blocks of lines that a document of lower doc_id has as well.
+    """Delete, from each document, passages that a document of lower doc_id has as well.
 
-    Lines are compared without white space at their ends.  A common block goes if it has at least
-    ``min_words`` words.  All columns and rows of ``documents`` stay, with a new ``text``, and two
-    are added: lines_dropped and words_dropped.  Null texts, and rows without a doc_id, stay as
-    they are; rows that share a doc_id count as one document, so they delete nothing from each other.
+    A passage is a run of neighbouring lines with at least ``min_words`` words.  Lines are compared
+    without white space at their ends; blank lines do not count, and those within a deleted passage
+    go with it.  All columns and rows of ``documents`` stay, with a new ``text``, and two are added:
+    lines_dropped and words_dropped.  Null texts, and rows without a doc_id, stay as they are; rows
+    that share a doc_id count as one document, so they delete nothing from each other.
     """
-    line = F.btrim("col", F.lit(" \t\n\x0b\x0c\r"))
-    lines = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n"))).select(
-        "doc_id", F.col("pos").alias("line"), F.xxhash64(line).alias("hash"),
-        F.when(line == "", 0).otherwise(F.size(F.split(line, r"\s+"))).alias("words"),
+    named = documents.filter("text IS NOT NULL AND doc_id IS NOT NULL")
+    lines = named.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), _lines(F.col("text")).alias("lines"))
+    runs = lines.select("doc_id", "text_hash", "lines.*").mapInArrow(
+        lambda batches: _runs(min_words, batches), "doc_id bigint, text_hash bigint, run bigint, first_line int, last_line int"
     )
-    lines = written(lines.filter("words > 0 AND doc_id IS NOT NULL"), "lines")
-    held = lines.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
-    shared = written(spread_join(lines, held, "hash"), "shared_lines")
-    at_first = shared.filter("doc_id = first").groupBy("hash").agg(F.sort_array(F.collect_set("line")).alias("at"))
-    pairs = spread_join(shared.filter("doc_id > first").dropDuplicates(["doc_id", "line", "hash"]), at_first, "hash").groupBy("doc_id", "first").agg(
-        F.collect_list(F.struct("line", "words", "at")).alias("shared")
+    runs = written(runs, "line_runs")
+    held = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
+    repeated = spread_join(runs, held, "run").filter("doc_id > first")
+    gone = repeated.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))))).alias("_gone")
     )
-    found = pairs.select("doc_id", "shared").mapInArrow(lambda batches: _repeated(min_words, batches), "doc_id bigint, gone array<int>")
-    gone = found.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone"))
-    gone = gone.withColumnRenamed("doc_id", "_doc")
 
     # this list grows with the documents, so it is never broadcast
-    rows = documents.join(gone.hint("merge"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    split = F.split("text", "\n")
-    kept = F.filter(split, lambda x, i: ~F.array_contains("_gone", i))
-    lost = F.filter(split, lambda x, i: F.array_contains("_gone", i))
+    rows = documents.join(gone.hint("merge"), (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left")
+
+    def parted(split: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_gone"))
+        lost = F.array_join(F.transform("_gone", lambda i: F.get(split, i)), " ")
+        return F.struct(
+            F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n").alias("text"), F.size(F.split(F.btrim(lost), r"\s+")).alias("words")
+        )
+
+    rows = rows.withColumn("_parted", F.when(F.col("_gone").isNotNull(), bound(F.split("text", "\n"), parted)))
     return rows.withColumns({
-        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.col("_parted.text")),
         "lines_dropped": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
-        "words_dropped": F.when(F.col("_gone").isNull(), 0).otherwise(F.size(F.split(F.btrim(F.array_join(lost, " ")), r"\s+"))),
-    }).drop("_gone")
+        "words_dropped": F.when(F.col("_gone").isNull(), 0).otherwise(F.col("_parted.words")),
+    }).drop("_doc", "_hash", "_gone", "_parted")

@@ -95,3 +95,11 @@ def test_lines_repeated_by_later_documents_go(documents):
     assert got[1]["words_dropped"] == len(passage.split())
     assert got[0]["source"] == "x"
     assert line_dedup.drop_repeated_lines(documents([])).count() == 0
+
+
+def test_passages_go_whose_single_lines_have_earlier_holders(documents):
+    lines = [f"part {i} of it" for i in range(6)]
+    whole = "\n".join(lines)
+    texts = [*(f"{line}\nother text {i}" for i, line in enumerate(lines)), whole, f"own start\n{whole}\nown end", whole]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(texts)).collect()}
+    assert [got[i] for i in range(9)] == [*texts[:7], "own start\nown end", ""]
