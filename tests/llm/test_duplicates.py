@@ -103,3 +103,19 @@ def test_passages_go_whose_single_lines_have_earlier_holders(documents):
     texts = [*(f"{line}\nother text {i}" for i, line in enumerate(lines)), whole, f"own start\n{whole}\nown end", whole]
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(texts)).collect()}
     assert [got[i] for i in range(9)] == [*texts[:7], "own start\nown end", ""]
+
+
+def test_blank_lines_part_no_passage(documents):
+    verse = [f"verse {i} of it" for i in range(6)]
+    spaced = "\n\n".join(verse)
+    texts = [spaced, f"own start\n\n{spaced}\n\nown end", "\n \n\n".join(verse), "\n".join(verse), "verse 1 of it\n\nverse 2 of it"]
+    got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(documents(texts)).collect()}
+    assert [got[i]["text"] for i in range(5)] == [spaced, "own start\n\n\nown end", "", "", texts[4]]
+    assert [got[i]["words_dropped"] for i in range(5)] == [0, 24, 24, 24, 0]
+
+
+def test_rows_that_share_a_doc_id_lose_only_their_own_repeats(spark):
+    passage = "a passage of more than ten words that stands in the first document"
+    rows = [(1, passage), (2, f"own\n{passage}"), (2, "own\nother"), (None, passage)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == [(0, passage), (1, passage), (2, "own"), (2, "own\nother")]
