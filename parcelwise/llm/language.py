@@ -26,7 +26,7 @@ CENTRES = 3
 #: Labelled documents of each language that its centres are fitted on, about.
 SAMPLE = 400
 #: A text is rejected below this part of the cosine that all but 1 in 100 sample texts of its nearest language reach.
-SLACK = 0.2
+SLACK = 0.7
 UNKNOWN = "und"
 _TEXT_BYTES = 1 << 20
 

@@ -102,3 +102,11 @@ def test_texts_without_letters_are_unknown(documents):
     assert got == [("und", True)] * 3 + [("en", False)]
     nothing = language.fit(documents([], lang=[]))
     assert language.identify(documents(["a text"]), nothing).first()["lang_pred"] == "und"
+
+
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_texts_of_unlearned_languages_are_rejected(spark, sf01, unlearned):
+    table = spark.read.parquet(f"{sf01}/documents.parquet")
+    other = F.col("lang") == unlearned
+    found = language.identify(table.filter(other), language.fit(table.filter(~other)))
+    assert found.agg(F.avg(F.col("rejected").cast("int"))).first()[0] > 0.95
