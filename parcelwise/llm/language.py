@@ -23,7 +23,7 @@ from parcelwise.llm.shingles import odd_numbers
 #: Trigrams are hashed into so many dimensions.
 DIMENSIONS = 1 << 12
 CENTRES = 3
-#: Labelled documents of each language that its centres are fitted on, about.
+#: Distinct labelled texts of each language that its centres are fitted on, about.
 SAMPLE = 400
 #: A text is rejected below this part of the cosine that all but 1 in 100 sample texts of its nearest language reach.
 SLACK = 0.7
@@ -80,8 +80,8 @@ def clustered(vectors: np.ndarray, centres: int = CENTRES, rounds: int = 10) ->
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from documents with ``text`` and ``lang``; rows without either are left out.
 
-    Document frequencies cover all rows.  Centres are fitted on about ``sample`` documents of each
-    language, chosen by a hash of their text; only these bounded results reach the driver.
+    Document frequencies cover all rows.  Centres are fitted on about ``sample`` distinct texts of each
+    language, chosen by a hash; only these bounded results reach the driver.
     """
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
 
@@ -91,17 +91,19 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
             total += (trigram_counts(chunks.text_column(batch)) > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(DIMENSIONS)), pa.array(total)], ["place", "n"])
 
-    per_language = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    distinct = F.count_distinct(F.xxhash64("text")).alias("texts")
+    per_language = {r["lang"]: r for r in labelled.groupBy("lang").agg(F.count("*").alias("n"), distinct).collect()}
     if not per_language:
         return Model(np.ones(DIMENSIONS, np.float32), [], np.zeros((0, DIMENSIONS), np.float32), np.zeros(0))
     known = labelled.mapInArrow(frequencies, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).collect()
     weights = np.ones(DIMENSIONS, np.float32)
+    total = sum(r["n"] for r in per_language.values())
     for row in known:
-        weights[row["place"]] = math.log((1 + sum(per_language.values())) / (1 + row["n"])) + 0.1
+        weights[row["place"]] = math.log((1 + total) / (1 + row["n"])) + 0.1
 
-    shares = [F.when(F.col("lang") == lang, min(1.0, sample / n)) for lang, n in per_language.items()]
+    shares = [F.when(F.col("lang") == lang, min(1.0, sample / r["texts"])) for lang, r in per_language.items()]
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    chosen = labelled.filter(chance < F.coalesce(*shares))
+    chosen = labelled.filter(chance < F.coalesce(*shares)).distinct()
 
     def centres(table: pa.Table) -> pa.Table:
         texts = table.select(["text"]).combine_chunks().to_batches()

@@ -110,3 +110,10 @@ def test_texts_of_unlearned_languages_are_rejected(spark, sf01, unlearned):
     other = F.col("lang") == unlearned
     found = language.identify(table.filter(other), language.fit(table.filter(~other)))
     assert found.agg(F.avg(F.col("rejected").cast("int"))).first()[0] > 0.95
+
+
+def test_languages_of_a_few_much_copied_texts_are_learned(documents):
+    names = [f"l{i}" for i in range(12)]
+    texts = [f"{chr(97 + i) * 3} {chr(98 + i) * 4} text" for i in range(12)]
+    model = language.fit(documents(texts * 40, lang=names * 40), sample=2)
+    assert sorted(set(model.languages)) == sorted(names)
