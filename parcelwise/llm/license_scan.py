@@ -12,32 +12,86 @@ from pyspark.sql import functions as F
 from parcelwise.llm.expressions import bound, shingle_hashes
 from parcelwise.llm.store import written
 
-#: Notices and passages by which widely used licenses are recognised.
+
+def _gnu(name: str, version: str) -> list[str]:
+    return [
+        f"GNU {name}, version {version}",
+        f"GNU {name} v{version}",
+        f"under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License",
+        f"under the terms of the GNU {name} as published by the Free Software Foundation; version {version} of the License",
+    ]
+
+
+def _creative_commons(short: str, name: str, version: str) -> list[str]:
+    kind = "International" if version == "4.0" else "Unported"
+    return [f"licensed under CC {short} {version}", f"licensed under a Creative Commons {name} {version} {kind} License"]
+
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+#: Notices and passages by which widely used licenses are recognised.  What tells a license from its
+#: relatives, such as a version, stands in more of a template's shingles than a text may lack.
+#: AGPL, GPL and LGPL stand for the notices of any version; a version that is named has its own entry.
 TEMPLATES = {
+    "AGPL": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     ],
+    "Artistic-2.0": ["under the Artistic License 2.0", "under the terms of the Artistic License, version 2.0"],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
-    "CC-BY-4.0": ["licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["licensed under CC BY-NC 4.0"],
-    "CC-BY-SA-4.0": ["licensed under CC BY-SA 4.0"],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    **{f"CC-{short}-{v}": _creative_commons(short, name, v) for v in ("3.0", "4.0") for short, name in _CREATIVE_COMMONS.items()},
+    "CC0-1.0": [
+        "CC0 1.0 Universal Public Domain Dedication",
+        "licensed under CC0 1.0",
+        "released under CC0 1.0",
+        "has waived all copyright and related or neighboring rights",
     ],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "Eclipse Public License v1.0", "the Eclipse Public License 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License v. 2.0", "Eclipse Public License v2.0", "the Eclipse Public License 2.0"],
+    "GPL": ["under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
+    "LGPL": [
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "under the terms of the GNU Library General Public License as published by the Free Software Foundation",
+    ],
+    "LGPL-2.0": _gnu("Library General Public License", "2"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "MIT": [
         "released under the MIT License",
+        "licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "MPL-1.1": ["subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0"],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        "is released under the Unlicense",
+        "is licensed under the Unlicense",
+    ],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+        "for any damages arising from the use of this software",
+    ],
 }
+#: What stands before the license identifiers of a tag, and as the template of a license that a tag names.
+TAG = "SPDX-License-Identifier"
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
 #: Shingles in a window; windows begin at every second shingle.
@@ -87,19 +141,29 @@ def templates(spark: SparkSession, known: dict[str, list[str]]) -> DataFrame:
     return rows.withColumn("shingles", F.array_distinct(shingle_hashes(plain_words(F.col("template")), SHINGLE_WORDS)))
 
 
+def tagged_licenses(text: Column) -> Column:
+    """The distinct identifiers in a text's SPDX tags, as written there; exceptions after WITH are left out."""
+    name = r"\w[\w.+:-]*(?<![.:-])"
+    tags = F.regexp_extract_all(text, F.lit(rf"(?i:{TAG}):[ \t]*([( \t]*{name}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{name})*)"), F.lit(1))
+    plain = F.transform(tags, lambda t: F.regexp_replace(t, rf"[ \t]+WITH[ \t]+{name}|[()]", ""))
+    return F.array_distinct(F.flatten(F.transform(plain, lambda t: F.split(F.btrim(t), r"[ \t]+(?:AND|OR)[ \t]+"))))
+
+
 def scan_licenses(documents: DataFrame, known: dict[str, list[str]] | None = None) -> DataFrame:
     """The licenses that each document names or quotes: doc_id, license, template and contained.
 
     ``contained`` is the share of the template's five-word shingles in the document, at least 0.8.
     Letters' case and punctuation do not count.  Whole texts are read.  A document without any
-    license, or a null text, has no row; a repeated row is reported as often as it occurs.
+    license, or a null text, has no row; a repeated row is reported as often as it occurs.  SPDX tags
+    are read as well: each identifier is a license, with ``template`` naming the tag.
     """
     known = known or TEMPLATES
-    needed = sorted(set().union(*(telling_words(t) for texts in known.values() for t in texts)))
+    needed = sorted({"spdx"}.union(*(telling_words(t) for texts in known.values() for t in texts)))
     low = F.lower("text")
     may = F.exists(F.array(low), lambda t: F.array_contains(F.array(*[F.contains(t, F.lit(w)) for w in needed]), True))
     hashed = documents.filter("text IS NOT NULL").filter(may).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), shingle_hashes(plain_words(F.col("text")), SHINGLE_WORDS).alias("hashes")
+        "doc_id", F.xxhash64("text").alias("text_hash"), shingle_hashes(plain_words(F.col("text")), SHINGLE_WORDS).alias("hashes"),
+        tagged_licenses(F.col("text")).alias("tagged"),
     )
     hashed = written(hashed, "license_candidates")
     table = templates(documents.sparkSession, known)
@@ -111,4 +175,6 @@ def scan_licenses(documents: DataFrame, known: dict[str, list[str]] | None = Non
     pairs = hashed.join(other, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
     pairs = pairs.select("doc_id", "hashes", F.explode("met").alias("template")).join(F.broadcast(table), "template")
     contained = F.size(F.array_intersect("shingles", "hashes")) / F.size("shingles")
-    return pairs.select("doc_id", "license", "template", contained.alias("contained")).filter(F.col("contained") >= CONTAINED)
+    found = pairs.select("doc_id", "license", "template", contained.alias("contained")).filter(F.col("contained") >= CONTAINED)
+    tagged = hashed.select("doc_id", F.explode("tagged").alias("license"))
+    return found.union(tagged.select("doc_id", "license", F.lit(TAG).alias("template"), F.lit(1.0).alias("contained")))

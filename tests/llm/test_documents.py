@@ -104,6 +104,38 @@ def test_texts_without_letters_are_unknown(documents):
     assert language.identify(documents(["a text"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_relatives_of_a_license_are_told_apart(documents):
+    general = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+    # notices made up for this test from the usual wording
+    notices = {
+        "licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "licensed under the GNU General Public License, version 3": {"GPL-3.0"},
+        general.format("General Public License") + "either version 2 of the License, or (at your option) any later version.": {"GPL", "GPL-2.0"},
+        general.format("General Public License"): {"GPL"},
+        general.format("Lesser General Public License") + "either version 2.1 of the License, or any later version.": {"LGPL", "LGPL-2.1"},
+        general.format("Affero General Public License") + "either version 3 of the License, or any later version.": {"AGPL", "AGPL-3.0"},
+        "made available under the terms of the Eclipse Public License 2.0": {"EPL-2.0"},
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work": {"CC0-1.0"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1-or-later"},
+        "/* spdx-license-identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT) AND 0BSD. */": {"GPL-2.0-only", "MIT", "0BSD"},
+        "SPDX-License-Identifier: none of these AND more": {"none"},
+    }
+    found = license_scan.scan_licenses(documents(list(notices))).collect()
+    assert [{r["license"] for r in found if r["doc_id"] == i} for i in range(len(notices))] == list(notices.values())
+
+
+def test_no_template_holds_enough_of_another_license():
+    def parts(text):
+        words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
+        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+
+    listed = [(name, parts(t)) for name, texts in license_scan.TEMPLATES.items() for t in texts]
+    assert all(own for _, own in listed)
+    mixed_up = {(a, b) for a, own in listed for b, other in listed if a != b and len(own & other) >= 0.8 * len(other)}
+    assert mixed_up == {(a, b) for a, b in mixed_up if a.startswith(b + "-") and b in ("AGPL", "GPL", "LGPL")}
+
+
 @pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
 def test_texts_of_unlearned_languages_are_rejected(spark, sf01, unlearned):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
