@@ -46,7 +46,8 @@ class ModelSettings:
     gbt_max_bins: int = 32
     checkpoint_interval: int = 10
     #: Labelled rows that a classifier is fitted on at most, about: a forest, which the driver
-    #: holds, grows with them.  Preprocessing, scores and metrics always cover all rows.
+    #: holds, grows with them.  Preprocessing, scores and metrics always cover all rows, and so
+    #: do the fits of a learning curve.
     max_fit_rows: int = 1_000_000
 
     def with_seed(self, seed: int) -> "ModelSettings":

@@ -20,7 +20,7 @@ import logging
 import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -251,7 +251,9 @@ class Experiment:
             fit_rows = self.rows.join(members, "order_id", "left_semi")
             held = self.rows.where((F.col("split") == "train") & (F.col("fold") == fold))
             counts = {int(r[LABEL]): int(r["count"]) for r in fit_rows.groupBy(LABEL).count().collect()}
-            model = fit_model(fit_rows, "random_forest", LAYOUT, self.config.settings, counts,
+            # the number of rows is what the curve shows, so no bound applies
+            settings = replace(self.config.settings, max_fit_rows=sum(counts.values()))
+            model = fit_model(fit_rows, "random_forest", LAYOUT, settings, counts,
                               balanced_forest=False, exact_median=self.config.exact_median)
             both = score(model, fit_rows).withColumn("part", F.lit("train")).unionByName(
                 score(model, held).withColumn("part", F.lit("validation"))
@@ -265,7 +267,10 @@ class Experiment:
         return task
 
     def learning_curve(self) -> DataFrame:
-        """Mean training and validation F1 of the unweighted forest at each nested training size."""
+        """Mean training and validation F1 of the unweighted forest at each nested training size.
+
+        Each forest is fitted on all rows of its size, whatever ``max_fit_rows`` is, and Spark's driver holds it.
+        """
         sizes = self.curve_sizes()
         self.subsets
         self._run([self._curve_task(f, s) for s in sizes for f in range(self.config.n_folds)])

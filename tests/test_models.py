@@ -11,7 +11,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from parcelwise.operators import metrics
+from parcelwise.operators import metrics, models
 from parcelwise.operators.models import MODEL_NAMES, ModelSettings, fit_model, fit_sample, score
 from parcelwise.plans.experiment import LAYOUT, Experiment, ExperimentConfig
 from parcelwise.plans.features import FEATURE_COLUMNS
@@ -119,3 +119,19 @@ def test_fitted_pipelines_describe_every_stage(experiment):
     for stages in by_model.values():
         names = [s for _, s in sorted(stages)]
         assert names[0] == "MedianScalerModel" and names[-2] == "VectorAssembler" and len(names) == 6
+
+
+def test_learning_curve_fits_see_their_whole_training_size(spark, features, monkeypatch):
+    folder = os.path.join(tempfile.mkdtemp(prefix="parcelwise-exp-"), "run")
+    bounded = Experiment(spark, features, folder, ExperimentConfig(settings=replace(SMALL, max_fit_rows=50)))
+    seen = []
+
+    def counted(train, n_rows, settings, key="order_id"):
+        rows = fit_sample(train, n_rows, settings, key)
+        seen.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(models, "fit_sample", counted)
+    size = bounded.curve_sizes()[-1]
+    bounded._curve_task(0, size)()
+    assert seen == [size]
