@@ -20,17 +20,22 @@ from parcelwise.llm.store import written
 
 #: Band values in each of the two collections.
 BANDS = 10
+#: Least chance that a pair just alike enough is compared.
+RECALL = 0.998
 #: Shingles whose documents one task compares, about.
 TASK_SHINGLES = 2_000_000
 
 
 def band_rows(percent: int) -> int:
-    """Minhashes in a band value.
+    """Minhashes in a band value: the most, up to 4, with which a pair at ``percent`` shares a key with a chance of ``RECALL``.
 
-    With 4, a pair at a similarity of 0.85 shares a key with a chance of 0.9988 and one at 0.3 of 0.006;
-    with 3, a pair at 0.8 shares one with a chance of 0.998.
+    With 4, a pair at a similarity of 0.85 shares one with a chance of 0.9988 and one at 0.3 of 0.006.
+    Below 50 per cent not even 1 is enough, which raises a ValueError.
     """
-    return 4 if percent >= 85 else 3
+    for rows in (4, 3, 2, 1):
+        if (1 - (1 - (percent / 100) ** rows) ** BANDS) ** 2 >= RECALL:
+            return rows
+    raise ValueError(f"near duplicates must be at least 50 per cent alike, not {percent}")
 
 
 def table_keys(sets: np.ndarray, ends: np.ndarray, rows: int, bands: int = BANDS) -> np.ndarray:
@@ -143,7 +148,7 @@ def linked(sets: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray:
 
 
 def near_duplicates(documents: DataFrame, length: int = 3, percent: int = 85) -> DataFrame:
-    """Link documents whose shingle sets are at least ``percent`` per cent alike, and return components.
+    """Link documents whose shingle sets are at least ``percent`` (50 or more) per cent alike, and return components.
 
     A set holds the distinct runs of ``length`` words of the whole text; with fewer words, all of them
     as one; a text without words, or null, has an empty set and no links.  Returns a row for each
@@ -155,9 +160,10 @@ def near_duplicates(documents: DataFrame, length: int = 3, percent: int = 85) ->
     key stays large; keys then join these into clusters that no link leaves; equal sets are compared
     once; clusters too large for a task are compared in pairs of blocks.
     """
+    minhashes = band_rows(percent)
     source = documents.selectExpr("CAST(doc_id AS BIGINT) doc_id", "text")
     signed = source.mapInArrow(
-        lambda batches: _signatures(length, band_rows(percent), batches),
+        lambda batches: _signatures(length, minhashes, batches),
         "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, root bigint, keys array<bigint>",
     )
     signed = written(signed, "signatures")

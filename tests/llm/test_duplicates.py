@@ -54,6 +54,14 @@ def test_near_duplicates(documents, monkeypatch, task_shingles):
     assert near_dup.near_duplicates(documents([])).count() == 0
 
 
+def test_pairs_at_a_low_threshold_are_found(documents):
+    texts = [" ".join([*(f"c{i}_{k}" for k in range(40)), *(f"{side}{i}_{k}" for k in range(20))]) for i in range(60) for side in "ab"]
+    got = near_dup.near_duplicates(documents(texts), length=1, percent=50).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(120)}
+    with pytest.raises(ValueError):
+        near_dup.near_duplicates(documents(texts), percent=49)
+
+
 def test_documents_without_an_id_are_kept_unlinked(spark):
     rows = [(None, "one two three four"), (4, "one two three four"), (None, None), (9, "one two three four"), (9, "one two three four")]
     for kept in (rows, rows[:1]):
