@@ -112,7 +112,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
         if not len(vectors):
             return pa.table({"lang": pa.array([], pa.string()), "centre": pa.array([], pa.list_(pa.float32())), "least": pa.array([], pa.float64())})
         found = clustered(vectors)
-        least = float(np.quantile((vectors @ found.T).max(axis=1), 0.01))
+        # each text is part of its own centre, so a few of them say little about how far others lie
+        least = float(np.quantile((vectors @ found.T).max(axis=1), 0.01)) * (1 - 1 / len(vectors))
         return pa.table({"lang": [table["lang"][0].as_py()] * len(found), "centre": list(found.astype(np.float32)), "least": [least] * len(found)})
 
     rows = chosen.groupBy("lang").applyInArrow(centres, "lang string, centre array<float>, least double").collect()
