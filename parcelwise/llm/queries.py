@@ -11,12 +11,14 @@ from parcelwise.llm import (
     bpe,
     fingerprint,
     language,
+    lexical_search,
     license_scan,
     line_dedup,
     near_dup,
     packing,
     sharding,
     token_count,
+    url_filter,
     vector_dup,
 )
 from parcelwise.session import fresh_folder
@@ -107,3 +109,19 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that all documents name or quote."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
+
+
+def lexical_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Rules for page URLs: host (with its subdomains), start of the path, verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the URL rules allow and block."""
+    listed = [F.struct(*[F.lit(v).alias(c) for v, c in zip(rule, ("host", "path", "verdict"))]) for rule in URL_RULES]
+    rules = spark.range(0, 1, 1, 1).select(F.inline(F.array(*listed)))
+    return url_filter.judge_urls(_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")

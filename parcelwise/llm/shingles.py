@@ -42,9 +42,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, b, np.uint64))]) for b in (_BASE, inverse))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of a large_string array, and where each text's words begin and end."""
+def word_hashes(texts: pa.Array, between: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of a large_string array, and where each text's words begin and end.
+
+    ``between`` tells for each of the 256 bytes whether it parts words; if not given, ASCII white space does.
+    """
     values, space = _byte_tables()
+    space = space if between is None else between
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     n = int(ends[-1] - ends[0])
     if not n:
