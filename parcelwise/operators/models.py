@@ -25,8 +25,9 @@ from parcelwise.operators.preprocess import FeatureLayout, preprocessing_stages,
 MODEL_NAMES = ("logistic_regression", "random_forest", "gradient_boosting")
 
 
-#: Rows that one partition holds while a classifier is fitted, once there are more than 16 times as many.
-FIT_PARTITION_ROWS = 250_000
+#: Rows that one partition holds while a classifier is fitted.  Each boosting round and tree level is a job of
+#: its own, so few rows in many partitions cost more in task starts than in work.
+FIT_PARTITION_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ def repeatable(train: DataFrame, n_rows: int, key: str = "order_id") -> DataFram
     Tree learners sample rows by partition and place, so a fixed layout makes a fit repeatable on
     any number of cores.
     """
-    return train.repartition(max(16, n_rows // FIT_PARTITION_ROWS), key).sortWithinPartitions(key)
+    return train.repartition(-(-max(n_rows, 1) // FIT_PARTITION_ROWS), key).sortWithinPartitions(key)
 
 
 def fit_sample(train: DataFrame, n_rows: int, settings: ModelSettings, key: str = "order_id") -> DataFrame:
