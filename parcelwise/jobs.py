@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.operators import baskets, customers, geo, insights, metrics, orders, payments, splits
+from parcelwise.operators import baskets, customers, drift, geo, insights, lanes, metrics, orders, payments, prior, splits
 from parcelwise.operators.preprocess import (
     approx_medians,
     class_weights,
@@ -29,7 +29,8 @@ from parcelwise.operators.quality import input_quality_report as quality_report
 from parcelwise.plans import features as fp
 from parcelwise.plans import rules
 from parcelwise.plans.experiment import LAYOUT, Experiment, ExperimentConfig
-from parcelwise.session import input_fingerprint, path_exists, shared_folder
+from parcelwise.plans.model_use import WalkForward, feature_importance as importance_of, score_open_orders
+from parcelwise.session import input_fingerprint, newest_version, next_version, path_exists, shared_folder
 from parcelwise.sources.catalog import Catalog, catalog_row_counts, table_path
 from parcelwise.sources.sinks import read_metrics_csv, write_metrics_csv, write_partitioned
 from parcelwise.streaming.delivered import run_delivered_orders_stream
@@ -177,6 +178,16 @@ def seller_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
     return insights.seller_lateness(c["store_orders"], c["order_items"])
 
 
+def purchase_time_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    c = _cat(spark, input_dir)
+    return prior.purchase_time_history(c["store_orders"], c["order_items"], c["order_payments"])
+
+
+def lane_delivery_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    c = _cat(spark, input_dir)
+    return lanes.lane_delivery_days(c["store_orders"], c["order_items"], c["sellers"], c["customers"])
+
+
 # -- the feature table --------------------------------------------------------
 def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The order feature table as a lazy plan (not written)."""
@@ -189,17 +200,20 @@ def assemble_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 #: Version of the feature logic; part of the written feature table's folder name.
-FEATURES_VERSION = "1"
+FEATURES_VERSION = "2"
 
 
 def feature_table_path(spark: SparkSession, input_dir: str) -> str:
     return run_folder(spark, input_dir, f"order_features_v{FEATURES_VERSION}")
 
 
-def write_order_features(spark: SparkSession, input_dir: str, path: str | None = None) -> str:
-    """Write the feature table, replacing any earlier copy; returns its path."""
-    target = path or feature_table_path(spark, input_dir)
-    feature_table(spark, input_dir).write.mode("overwrite").parquet(target)
+def write_order_features(spark: SparkSession, input_dir: str) -> str:
+    """Write a new version of the feature table, which readers find once it is complete; returns its path.
+
+    Earlier versions stay as they are, for readers that have begun with them and for when a run stops.
+    """
+    target = next_version(feature_table_path(spark, input_dir))
+    feature_table(spark, input_dir).write.parquet(target)
     return target
 
 
@@ -215,10 +229,8 @@ def materialized_features(spark: SparkSession, input_dir: str) -> DataFrame:
     read back, so a multi-pass job (fitting, splitting) scans Parquet instead
     of re-running the feature plan for every pass.
     """
-    target = feature_table_path(spark, input_dir)
-    if not path_exists(spark, f"{target}/_SUCCESS"):
-        write_order_features(spark, input_dir, target)
-    return spark.read.parquet(target)
+    found = newest_version(spark, feature_table_path(spark, input_dir))
+    return spark.read.parquet(found or write_order_features(spark, input_dir))
 
 
 def feature_source(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -228,10 +240,8 @@ def feature_source(spark: SparkSession, input_dir: str) -> DataFrame:
     wrote instead of re-running the feature plan, and never write it
     themselves.
     """
-    target = feature_table_path(spark, input_dir)
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return spark.read.parquet(target)
-    return feature_table(spark, input_dir)
+    found = newest_version(spark, feature_table_path(spark, input_dir))
+    return spark.read.parquet(found) if found else feature_table(spark, input_dir)
 
 
 def model_frame(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -399,6 +409,15 @@ def balanced_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "on_time int, n bigint, weight double")
 
 
+def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per month since the fit rows' cut-off and feature: how far its values have moved from the fit rows'."""
+    feats = materialized_features(spark, input_dir)
+    bought = F.col("order_purchase_timestamp")
+    month = F.when(bought >= F.lit(FIT_CUTOFF).cast("timestamp_ntz"), F.trunc(bought, "month"))
+    rows = fp.model_frame(feats).join(feats.select("order_id", month.alias("month")), "order_id")
+    return drift.feature_drift(rows, fp.NUMERIC_FEATURES, fp.CATEGORICAL_FEATURES)
+
+
 # -- splits ---------------------------------------------------------------
 def _experiment(spark: SparkSession, input_dir: str, config: ExperimentConfig | None = None) -> Experiment:
     config = config or ExperimentConfig()
@@ -491,7 +510,9 @@ def delivery_model_run(spark: SparkSession, input_dir: str, config: ExperimentCo
     config = config or ExperimentConfig()
     out = run_folder(spark, input_dir, "delivery_model_run", config.key())
     fits = run_folder(spark, input_dir, "experiments", config.key())
-    features_path = write_order_features(spark, input_dir, f"{out}/order_features")
+    features_path = f"{out}/order_features"
+    if not path_exists(spark, f"{features_path}/_SUCCESS"):  # the folder's name tells inputs and settings
+        materialized_features(spark, input_dir).write.mode("overwrite").parquet(features_path)
     exp = Experiment(spark, spark.read.parquet(features_path), fits, config)
     preds = exp.test_predictions().withColumnRenamed(fp.LABEL, "label")
     write_partitioned(preds, f"{out}/test_predictions")
@@ -505,6 +526,30 @@ def delivery_model_run(spark: SparkSession, input_dir: str, config: ExperimentCo
     return read_metrics_csv(spark, f"{out}/model_comparison")
 
 
+def open_order_risk(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Orders still on their way, each with its chance to arrive on time by every stored hold-out model."""
+    return score_open_orders(_experiment(spark, input_dir), fp.open_order_features(_cat(spark, input_dir)))
+
+
+def feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each hold-out model loses on the test rows when one feature's values are shuffled."""
+    return importance_of(_experiment(spark, input_dir))
+
+
+def walk_forward_backtest(spark: SparkSession, input_dir: str, config: ExperimentConfig | None = None) -> DataFrame:
+    """How each classifier would have done per half-year, knowing only what was known when it began.
+
+    The customer's history is that of the moment of purchase, as later orders would give the future away.
+    """
+    feats = materialized_features(spark, input_dir)
+    known = purchase_time_history(spark, input_dir).select(
+        "order_id", F.col("customer_prior_orders").alias("customer_n_orders"), F.col("customer_prior_ticket").alias("customer_avg_ticket")
+    )
+    frame = fp.model_frame(feats).drop("customer_n_orders", "customer_avg_ticket").join(known, "order_id")
+    times = feats.select("order_id", "order_purchase_timestamp", "order_delivered_customer_date")
+    return WalkForward(_experiment(spark, input_dir, config), frame.join(times, "order_id")).results()
+
+
 # -- streaming --------------------------------------------------------------
 #: Version of the stream's plan; a changed plan starts a new checkpoint instead of reusing old state.
 STREAM_VERSION = "2"
@@ -546,6 +591,37 @@ WITH l AS ({_FIT_LONG}), med AS ({IMPUTE_MEDIAN_SQL}), s AS (
 SELECT feature, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS scale FROM s
 """
 
+_MONTH = f"CASE WHEN order_purchase_timestamp >= TIMESTAMP '{FIT_CUTOFF}' THEN CAST(date_trunc('month', order_purchase_timestamp) AS DATE) END"
+_DRIFT_ROWS = " UNION ALL ".join(
+    f"SELECT {_MONTH} AS month, '{c}' AS feature, {'round(CAST(' + c + ' AS DOUBLE), 6)' if c in fp.NUMERIC_FEATURES else 'NULL'} AS number, "
+    f"{'CAST(' + c + ' AS VARCHAR)' if c in fp.CATEGORICAL_FEATURES else 'NULL'} AS word FROM f"
+    for c in (*fp.NUMERIC_FEATURES, *fp.CATEGORICAL_FEATURES)
+)
+
+FEATURE_DRIFT_SQL = f"""
+WITH f AS MATERIALIZED ({fp.ORDER_FEATURES_SQL}), r AS MATERIALIZED ({_DRIFT_ROWS}),
+g AS (SELECT month, feature, count(*) AS n_rows, count(number) + count(word) AS n FROM r GROUP BY month, feature),
+b AS (SELECT feature, n FROM g WHERE month IS NULL),
+numbers AS (
+  SELECT g.month, g.feature, v.number,
+         (SELECT count(*) FROM r x WHERE x.month = g.month AND x.feature = g.feature AND x.number <= v.number) / g.n
+         - (SELECT count(*) FROM r x WHERE x.month IS NULL AND x.feature = g.feature AND x.number <= v.number) / b.n AS gap
+  FROM g JOIN b ON g.feature = b.feature AND g.n > 0 AND b.n > 0
+  JOIN (SELECT DISTINCT feature, number FROM r WHERE number IS NOT NULL) v ON g.feature = v.feature WHERE g.month IS NOT NULL
+),
+words AS (
+  SELECT g.month, g.feature, v.word,
+         (SELECT count(*) FROM r x WHERE x.month = g.month AND x.feature = g.feature AND x.word = v.word) / g.n
+         - (SELECT count(*) FROM r x WHERE x.month IS NULL AND x.feature = g.feature AND x.word = v.word) / b.n AS gap
+  FROM g JOIN b ON g.feature = b.feature AND g.n > 0 AND b.n > 0
+  JOIN (SELECT DISTINCT feature, word FROM r WHERE word IS NOT NULL) v ON g.feature = v.feature WHERE g.month IS NOT NULL
+),
+d AS (SELECT month, feature, max(abs(gap)) AS distance FROM numbers GROUP BY month, feature
+      UNION ALL SELECT month, feature, sum(abs(gap)) / 2 FROM words GROUP BY month, feature)
+SELECT g.month, g.feature, g.n_rows, 1 - g.n / g.n_rows AS null_share, d.distance
+FROM g LEFT JOIN d ON g.month = d.month AND g.feature = d.feature WHERE g.month IS NOT NULL
+"""
+
 BALANCED_WEIGHTS_SQL = f"""
 WITH c AS (SELECT on_time, count(*) AS n FROM {_FIT_FEATURES} f GROUP BY on_time)
 SELECT CAST(on_time AS INTEGER) AS on_time, n,

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.operators.preprocess import FeatureLayout, preprocessing_stages, FeatureAssembler, with_class_weights
+from parcelwise.operators.preprocess import FeatureAssembler, FeatureLayout, MedianScalerModel, preprocessing_stages, with_class_weights
 
 MODEL_NAMES = ("logistic_regression", "random_forest", "gradient_boosting")
 
@@ -158,6 +158,17 @@ def score(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ("order
     return out.select(*keep, F.when(p1 > 0.5, 1).otherwise(0).cast("int").alias("prediction"), p1.alias("score"))
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store a fitted pipeline in a new folder, from which any session can load it with :func:`load_model`."""
+    stages = [stage.as_sql() if isinstance(stage, MedianScalerModel) else stage for stage in model.stages]
+    PipelineModel(stages=stages).write().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """A pipeline stored by :func:`save_model`; it scores rows exactly as the fitted one did."""
+    return PipelineModel.load(path)
+
+
 def describe_pipeline(model: PipelineModel) -> list[tuple[int, str, str]]:
     """(stage index, stage, detail) for each stage of a fitted preprocessing-plus-classifier unit."""
     rows = []

@@ -124,6 +124,14 @@ class MedianScalerModel(Model):
             cols[c + self.suffix] = (filled - F.lit(mean)) / F.lit(scale)
         return dataset.withColumns(cols) if cols else dataset
 
+    def as_sql(self) -> SQLTransformer:
+        """The same stage as a statement with the fitted numbers in it, which Spark can store."""
+        filled = [
+            f"(coalesce(CAST(`{c}` AS DOUBLE), {med!r}D) - {self.stats[c][0]!r}D) / {self.stats[c][2]!r}D AS `{c}{self.suffix}`"
+            for c, med in self.medians.items()
+        ]
+        return SQLTransformer(statement=f"SELECT {', '.join(['*', *filled])} FROM __THIS__")
+
 
 def fill_missing_sql(cols: Sequence[str], suffix: str = "_filled") -> str:
     fills = ", ".join(f"coalesce(`{c}`, '{MISSING}') AS `{c}{suffix}`" for c in cols)

@@ -142,12 +142,16 @@ def running_totals(
     Rows must be unique in (``by``, ``order``); callers aggregate to distinct
     values first.  "Earlier" means a smaller ``order`` value within the group.
     """
+    return bucketed_totals(value_buckets(df, order, by, buckets, out="_b"), order, sums, by, suffix).drop("_b")
+
+
+def bucketed_totals(rows: DataFrame, order: str, sums: Sequence[str], by: Sequence[str] = (), suffix: str = "_before") -> DataFrame:
+    """:func:`running_totals` for rows that already have their bucket as ``_b``; ``by`` may hold any columns."""
     by = list(by)
-    rows = value_buckets(df, order, by, buckets, out="_b")
     totals = rows.groupBy(*by, "_b").agg(*[F.sum(c).alias(c) for c in sums])
     offsets = _offsets(totals, by, "_b", list(sums))
     w = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     out = rows.join(F.broadcast(offsets), [*by, "_b"])
     for c in sums:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0)))
-    return out.drop("_b", *[f"_off_{c}" for c in sums])
+    return out.drop(*[f"_off_{c}" for c in sums])

@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +35,20 @@ from parcelwise.operators.models import (
     fit_model,
     fit_preprocessing,
     fit_with_preprocessing,
+    load_model,
+    save_model,
     score,
 )
 from parcelwise.operators.preprocess import FeatureLayout
 from parcelwise.plans.features import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, model_frame
-from parcelwise.session import ensure_checkpoint_dir, path_exists
+from parcelwise.session import ensure_checkpoint_dir, next_version, path_exists
 
 log = logging.getLogger(__name__)
 
 LAYOUT = FeatureLayout(NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
 #: Version of the experiment outputs; part of the run folder name, so changed code never reuses old fits.
-EXPERIMENT_VERSION = "3"
+EXPERIMENT_VERSION = "4"
 
 
 @dataclass(frozen=True)
@@ -133,7 +136,7 @@ class Experiment:
             return max(1, self.config.parallelism)
         return min(16, max(2, self.spark.sparkContext.defaultParallelism))
 
-    def _shared_prep(self, key: str, fit_rows: DataFrame):
+    def shared_preprocessing(self, key: str, fit_rows: DataFrame):
         """Preprocessing fitted once per fit set and shared by every model fitted on that set."""
         with self._guard:
             lock = self._prep_locks.setdefault(key, threading.Lock())
@@ -142,7 +145,8 @@ class Experiment:
                 self._preps[key] = fit_preprocessing(fit_rows, LAYOUT, self.config.exact_median)
             return self._preps[key]
 
-    def _run(self, tasks: Sequence[Callable[[], None]]) -> None:
+    def run(self, tasks: Sequence[Callable[[], None]]) -> None:
+        """Run independent fits, several at a time."""
         if self._workers() <= 1 or len(tasks) <= 1:
             for t in tasks:
                 t()
@@ -161,20 +165,22 @@ class Experiment:
                 return
             rows = self.rows
             train = rows.where(F.col("split") == "train")
-            prep = self._shared_prep("holdout", train)
+            prep = self.shared_preprocessing("holdout", train)
             model = fit_with_preprocessing(prep, train, name, LAYOUT, self.config.settings,
                                            self._class_counts("train"))
             scored = score(model, rows, keep=("order_id", LABEL, "split"))
             scored.write.mode("overwrite").parquet(target)
+            stored = next_version(self.path("models", f"model={name}"))
+            save_model(model, stored)
             stages = self.spark.createDataFrame(describe_pipeline(model), "stage_index int, stage string, detail string")
-            stages.coalesce(1).write.mode("overwrite").parquet(described)
+            stages.withColumn("stored", F.lit(stored)).coalesce(1).write.mode("overwrite").parquet(described)
 
         return task
 
     def holdout(self, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
         """Fit each model on the training rows; scores of every model row, with ``model`` and ``split``."""
         self.split_counts()
-        self._run([self._holdout_task(m) for m in models])
+        self.run([self._holdout_task(m) for m in models])
         scores = self.spark.read.parquet(self.path("scores"))
         return scores.where(F.col("model").isin(list(models)))
 
@@ -184,6 +190,12 @@ class Experiment:
         described = self.spark.read.parquet(self.path("pipelines")).where(F.col("model").isin(list(models)))
         return described.select("model", "stage_index", "stage", "detail")
 
+    def fitted_models(self, models: Sequence[str] = MODEL_NAMES) -> dict[str, PipelineModel]:
+        """The hold-out models, loaded from the shared folder; any that is missing is fitted first."""
+        self.holdout(models)
+        described = self.spark.read.parquet(self.path("pipelines")).select("model", "stored").distinct().collect()
+        return {r["model"]: load_model(r["stored"]) for r in described if r["model"] in models}
+
     def test_predictions(self, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
         """Test-row predictions per model: ``model, order_id, on_time, prediction, score``."""
         scores = self.holdout(models)
@@ -206,7 +218,7 @@ class Experiment:
             fit_rows = train_rows.where(F.col("fold") != fold)
             held = train_rows.where(F.col("fold") == fold)
             counts = {int(r[LABEL]): int(r["count"]) for r in fit_rows.groupBy(LABEL).count().collect()}
-            prep = self._shared_prep(f"fold{fold}", fit_rows)
+            prep = self.shared_preprocessing(f"fold{fold}", fit_rows)
             model = fit_with_preprocessing(prep, fit_rows, name, LAYOUT, self.config.settings, counts)
             scored = score(model, held)
             metrics.threshold_metrics(scored, label=LABEL).select("f1").write.mode("overwrite").parquet(target)
@@ -217,7 +229,7 @@ class Experiment:
         """Per model: F1 on each held-out fold, their mean and population deviation."""
         k = self.config.n_folds
         self.split_counts()
-        self._run([self._cv_task(m, f) for m in models for f in range(k)])
+        self.run([self._cv_task(m, f) for m in models for f in range(k)])
         scores = self.spark.read.parquet(self.path("cv_scores")).where(F.col("model").isin(list(models)))
         ordered = F.array_sort(F.collect_list(F.struct(F.col("fold").cast("int").alias("fold"), F.col("f1"))))
         out = scores.groupBy("model").agg(
@@ -273,7 +285,7 @@ class Experiment:
         """
         sizes = self.curve_sizes()
         self.subsets
-        self._run([self._curve_task(f, s) for s in sizes for f in range(self.config.n_folds)])
+        self.run([self._curve_task(f, s) for s in sizes for f in range(self.config.n_folds)])
         scores = self.spark.read.parquet(self.path("curve_scores"))
         return scores.groupBy(F.col("train_size").cast("bigint").alias("train_size")).agg(
             F.avg("train_f1").alias("train_f1"), F.avg("validation_f1").alias("validation_f1")

@@ -34,9 +34,9 @@ from parcelwise.operators.baskets import (
     distinct_items,
     with_volume,
 )
-from parcelwise.operators.customers import history_from_paid_orders, with_customer
+from parcelwise.operators.customers import customer_history, history_from_paid_orders, with_customer
 from parcelwise.operators.geo import customer_locations, seller_locations, zip_centroids
-from parcelwise.operators.orders import delivered_orders, with_delivery_label, with_time_features
+from parcelwise.operators.orders import delivered_orders, distinct_orders, with_delivery_label, with_time_features
 from parcelwise.operators.payments import payment_profile
 
 FEATURE_TABLES = (
@@ -136,13 +136,36 @@ def order_features(tables: Mapping[str, DataFrame]) -> DataFrame:
     history covers every delivered order of the customer, later ones
     included, as the feature is defined over the whole history.
     """
-    orders = with_time_features(with_delivery_label(delivered_orders(tables["store_orders"], ORDER_COLUMNS)))
+    orders = with_delivery_label(delivered_orders(tables["store_orders"], ORDER_COLUMNS))
+    return _features_of(orders, tables)
+
+
+#: Statuses of orders that are no longer on their way.
+CLOSED = ("delivered", "canceled", "unavailable")
+
+
+def open_order_features(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The same 28 columns for orders still on their way, without a label.
+
+    An order is open without a delivery date and with a status that is none of :data:`CLOSED`.  The
+    customer's history is that of their delivered orders, null without any.
+    """
+    orders = distinct_orders(tables["store_orders"], [*ORDER_COLUMNS, "order_status"])
+    orders = orders.where(F.col("order_delivered_customer_date").isNull() & ~F.col("order_status").isin(*CLOSED)).drop("order_status")
+    orders = orders.withColumns({"delivery_delay_days": F.lit(None).cast("bigint"), "on_time": F.lit(None).cast("int")})
+    return _features_of(orders, tables, customer_history(tables["store_orders"], tables["order_payments"]))
+
+
+def _features_of(orders: DataFrame, tables: Mapping[str, DataFrame], history: DataFrame | None = None) -> DataFrame:
+    """The features of labelled orders; the customers' history is that of these orders unless it is given."""
+    orders = with_time_features(orders)
     paid = orders.join(payment_profile(tables["order_payments"]), "order_id", "left")
 
     centroids = zip_centroids(tables["geolocation"])
-    history = history_from_paid_orders(
-        paid.select("order_id", "customer_id", "total_payment"), ticket_col="total_payment"
-    )
+    if history is None:
+        # a key that is never null adds no filter to this branch, so that both uses of the orders share one scan and shuffle
+        customer = F.coalesce("customer_id", F.lit("unknown customer")).alias("customer_id")
+        history = history_from_paid_orders(paid.select("order_id", customer, "total_payment"), ticket_col="total_payment")
     places = customer_locations(tables["customers"], centroids).select(
         "customer_id", "customer_zip_code_prefix", "customer_lat", "customer_lng"
     )
@@ -174,10 +197,12 @@ def model_frame(features: DataFrame) -> DataFrame:
     The zip prefix becomes a categorical string.  Every row has a label, so
     nothing is dropped.
     """
-    out = features.where(F.col(LABEL).isNotNull()).withColumn(
-        "customer_zip_code_prefix", zip_category("customer_zip_code_prefix")
-    )
-    return out.select(*MODEL_COLUMNS)
+    return model_inputs(features.where(F.col(LABEL).isNotNull())).select(*MODEL_COLUMNS)
+
+
+def model_inputs(features: DataFrame) -> DataFrame:
+    """All columns of the feature table, in the form that models read them."""
+    return features.withColumn("customer_zip_code_prefix", zip_category("customer_zip_code_prefix"))
 
 
 def feature_profile(features: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -80,6 +81,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def next_version(table: str) -> str:
+    """A new folder for the next version of a table; names sort by time."""
+    return f"{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_version(spark: SparkSession, table: str) -> str | None:
+    """The folder of a table's newest completely written version, if there is one."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(table)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    versions = sorted((v.getPath().toString() for v in fs.listStatus(folder) if v.isDirectory()), reverse=True)
+    return next((v for v in versions if path_exists(spark, f"{v}/_SUCCESS")), None)
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the given inputs' file names, sizes and modification times.
 

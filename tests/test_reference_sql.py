@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same
 
 from parcelwise import jobs
-from parcelwise.operators import baskets, customers, geo, insights, orders, payments, quality
+from parcelwise.operators import baskets, customers, geo, insights, lanes, orders, payments, prior, quality
 from parcelwise.plans import features, rules
 from parcelwise.sources import catalog
 
@@ -54,6 +54,9 @@ CASES = {
     "review_scores_by_delay": (jobs.review_scores_by_delay, insights.REVIEW_SCORES_BY_DELAY_SQL),
     "on_time_by_category": (jobs.on_time_by_category, insights.ON_TIME_BY_CATEGORY_SQL),
     "seller_lateness": (jobs.seller_lateness, insights.SELLER_LATENESS_SQL),
+    "purchase_time_history": (jobs.purchase_time_history, prior.PURCHASE_TIME_HISTORY_SQL),
+    "lane_delivery_days": (jobs.lane_delivery_days, lanes.LANE_DELIVERY_DAYS_SQL),
+    "feature_drift": (jobs.feature_drift, jobs.FEATURE_DRIFT_SQL),
     "impute_median": (jobs.impute_median, jobs.IMPUTE_MEDIAN_SQL),
     "standardize": (jobs.standardize, jobs.STANDARDIZE_SQL),
     "balanced_weights": (jobs.balanced_weights, jobs.BALANCED_WEIGHTS_SQL),
@@ -74,7 +77,8 @@ def test_matches_reference_sql(spark, sf01, name):
 @pytest.mark.parametrize("name", ["order_features", "payment_profile", "basket_profile", "item_routes",
                                   "customer_history", "roc_curve_thinned", "model_comparison",
                                   "input_quality_report", "preprocess", "split_sizes",
-                                  "review_scores_by_delay", "on_time_by_category", "seller_lateness"])
+                                  "review_scores_by_delay", "on_time_by_category", "seller_lateness",
+                                  "purchase_time_history", "lane_delivery_days", "feature_drift"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), sql, odd)
