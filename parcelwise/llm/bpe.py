@@ -26,6 +26,8 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: Signs that are a pre-token of their own behind a word.
 _SIGNS = (".", ",", ";", ":", "!", "?")
 _NONE = np.int64(1 << 40)
+#: Text, or tokens, that are encoded or decoded at once, in bytes; a longer document is worked on alone.
+SLICE_BYTES = 2 << 20
 
 
 def byte_letters() -> list[str]:
@@ -187,20 +189,20 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[tuple[np.n
         yield rows, flat, at[offsets]
 
 
-def encode_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encode_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Replace the column ``text`` by ``ids``, the tokens as little-endian unsigned 32-bit integers."""
-    for batch in chunks.sliced(batches):
+    for batch in chunks.sliced(batches, limit=limit):
         for rows, flat, ends in encode_texts(vocabulary, chunks.text_column(batch)):
             kept = batch.drop_columns(["text"]).take(pa.array(rows))
             yield kept.append_column("ids", chunks.binary_rows(flat, ends))
 
 
-def decode_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Add ``decoded``, the text of the column ``ids``; bytes that are no UTF-8 become the replacement character."""
     lengths = np.array([len(b) for b in vocabulary.bytes], dtype=np.int64)
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     letters = np.frombuffer(b"".join(vocabulary.bytes), dtype=np.uint8)
-    for batch in batches:
+    for batch in chunks.sliced(batches, "ids", limit):
         ids = batch.column("ids").cast(pa.large_binary())
         ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[ids.offset : ids.offset + len(ids) + 1]
         data = ids.buffers()[2]
@@ -241,3 +243,16 @@ def decode(encoded: DataFrame, description: str) -> DataFrame:
             yield _as_schema(batch, [("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, decoded string")
+
+
+def round_trip(documents: DataFrame, description: str) -> DataFrame:
+    """Encode every whole text and decode it again in the same task: doc_id, ids and ``decoded``.
+
+    The same as :func:`decode` of :func:`encode`, without sending tokens from one Python worker to another.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = vocabulary_of(description)
+        for batch in decode_batches(vocabulary, encode_batches(vocabulary, batches)):
+            yield _as_schema(batch, [("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
+
+    return documents.selectExpr("CAST(doc_id AS BIGINT) doc_id", "text").mapInArrow(run, "doc_id bigint, ids binary, decoded string")

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text that a kernel works on at once, in bytes; a longer document is worked on alone.
-SLICE_BYTES = 24 << 20
+#: Text that a kernel works on at once, in bytes; a longer document is worked on alone.  Kernels need about 40 times as much memory.
+SLICE_BYTES = 4 << 20
 #: What follows a space that is no cut: nothing or white space, as any tokenizer or Python sees it.
 _UNEVEN = r"^(?:$|[\s\x0b\x{85}\p{Z}\x1c-\x1f])"
 _BREAK = re.compile(r" (?=\S)")

@@ -126,9 +126,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
 def identify(documents: DataFrame, model: Model, slack: float = SLACK) -> DataFrame:
     """Add to all columns lang_pred, score (the cosine to the nearest centre) and rejected.
 
+    Columns of ``documents`` with one of these names are replaced.
     A text that is null or has no letter is ``und``, with a score of 0, and rejected; so is every text
     if the model has no language.  Whole texts are read.
     """
+    documents = documents.drop("lang_pred", "score", "rejected")
     schema = documents.schema
     out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), "lang_pred string, score double, rejected boolean"])
 

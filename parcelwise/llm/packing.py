@@ -24,6 +24,8 @@ from parcelwise.llm import bpe, chunks
 CAPACITY = 4096
 #: The longest piece that a document is cut into, unless it fills whole windows.
 PIECE = 1024
+#: Pieces of at most so many tokens are joined with their neighbours before they are dealt.
+TINY = 64
 #: Tokens that are dealt into windows together, about.
 GROUP_TOKENS = 1 << 20
 #: How word-end tokenizers cut text: contractions, letters, single digits, other signs; white space goes.
@@ -71,6 +73,18 @@ def difference(lengths: np.ndarray, windows: int) -> tuple[np.ndarray, int]:
 
 def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
     """Each piece's window, numbered from 0, with at most ``capacity`` in any; a piece of full length is one."""
+    limit = min(TINY, capacity // 2)
+    tiny = lengths <= limit
+    if not tiny.any():
+        return pack_parts(lengths, capacity)
+    before = np.cumsum(lengths * tiny) - lengths
+    # tiny pieces that begin in the same stretch of `limit` tokens stay together, so what is dealt is bounded by tokens
+    _, part = np.unique(np.where(tiny, before // limit, -1 - np.arange(len(lengths))), return_inverse=True)
+    return pack_parts(np.bincount(part, weights=lengths).astype(np.int64), capacity)[part]
+
+
+def pack_parts(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Deal parts into as few windows as differencing can: each part's window."""
     window = np.zeros(len(lengths), np.int64)
     whole = lengths == capacity
     window[whole] = np.arange(whole.sum())

@@ -55,7 +55,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded as byte-level BPE tokens and decoded again, as digests."""
     with open(_tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
         description = file.read()
-    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), description), description)
+    decoded = bpe.round_trip(_table(spark, folder, "documents"), description)
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),

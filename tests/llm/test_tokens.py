@@ -1,5 +1,7 @@
 """BPE, token counts and packing against the tokenizer libraries."""
 
+import tracemalloc
+
 import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
@@ -22,6 +24,7 @@ def test_bpe_matches_the_library_and_decodes_again(documents, tokenizer):
         text = ODD[row["doc_id"] % len(ODD)] or ""
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
         assert row["decoded"] == text
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, bpe.round_trip(documents(ODD + ODD), description).collect()))
 
 
 def test_token_counts_match_the_library(documents, tokenizer):
@@ -55,6 +58,15 @@ def test_differencing_gives_nearly_equal_windows():
     assert totals.min() > 0.95 * packing.CAPACITY
 
 
+def test_many_tiny_pieces_are_dealt_in_bounded_memory():
+    tracemalloc.start()
+    for lengths in (np.ones(1_000_000, np.int64), np.tile([1, 1, 1, 1000, 64], 900)):
+        totals = np.bincount(packing.pack(lengths), weights=lengths)
+        assert totals.max() <= packing.CAPACITY and len(totals) <= 1.02 * lengths.sum() / packing.CAPACITY + 1
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    tracemalloc.stop()
+
+
 def test_empty_table(documents, tokenizer):
     description = tokenizer("byte_bpe_50k.json").decode()
     assert bpe.decode(bpe.encode(documents([]), description), description).count() == 0
