@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.operators import baskets, customers, drift, geo, insights, lanes, metrics, orders, payments, prior, splits
+from parcelwise.operators import baskets, customers, drift, geo, insights, lanes, lateness, metrics, orders, payments, prior, splits
 from parcelwise.operators.preprocess import (
     approx_medians,
     class_weights,
@@ -27,9 +27,8 @@ from parcelwise.operators.preprocess import (
 )
 from parcelwise.operators.quality import input_quality_report as quality_report
 from parcelwise.plans import features as fp
-from parcelwise.plans import rules
+from parcelwise.plans import model_use, rules
 from parcelwise.plans.experiment import LAYOUT, Experiment, ExperimentConfig
-from parcelwise.plans.model_use import WalkForward, feature_importance as importance_of, score_open_orders
 from parcelwise.session import input_fingerprint, newest_version, next_version, path_exists, shared_folder
 from parcelwise.sources.catalog import Catalog, catalog_row_counts, table_path
 from parcelwise.sources.sinks import read_metrics_csv, write_metrics_csv, write_partitioned
@@ -188,6 +187,21 @@ def lane_delivery_days(spark: SparkSession, input_dir: str) -> DataFrame:
     return lanes.lane_delivery_days(c["store_orders"], c["order_items"], c["sellers"], c["customers"])
 
 
+def promise_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    c = _cat(spark, input_dir)
+    return lanes.promise_backtest(c["store_orders"], c["order_items"], c["sellers"], c["customers"])
+
+
+def seller_late_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    c = _cat(spark, input_dir)
+    return lateness.seller_late_streaks(c["store_orders"], c["order_items"])
+
+
+def return_after_late_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
+    c = _cat(spark, input_dir)
+    return lateness.return_after_late_delivery(c["store_orders"], c["customers"])
+
+
 # -- the feature table --------------------------------------------------------
 def feature_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The order feature table as a lazy plan (not written)."""
@@ -528,12 +542,17 @@ def delivery_model_run(spark: SparkSession, input_dir: str, config: ExperimentCo
 
 def open_order_risk(spark: SparkSession, input_dir: str) -> DataFrame:
     """Orders still on their way, each with its chance to arrive on time by every stored hold-out model."""
-    return score_open_orders(_experiment(spark, input_dir), fp.open_order_features(_cat(spark, input_dir)))
+    return model_use.score_open_orders(_experiment(spark, input_dir), fp.open_order_features(_cat(spark, input_dir)))
 
 
 def feature_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     """What each hold-out model loses on the test rows when one feature's values are shuffled."""
-    return importance_of(_experiment(spark, input_dir))
+    return model_use.feature_importance(_experiment(spark, input_dir))
+
+
+def score_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each hold-out model's scores have meant on the test orders."""
+    return model_use.score_calibration(_experiment(spark, input_dir))
 
 
 def walk_forward_backtest(spark: SparkSession, input_dir: str, config: ExperimentConfig | None = None) -> DataFrame:
@@ -547,7 +566,7 @@ def walk_forward_backtest(spark: SparkSession, input_dir: str, config: Experimen
     )
     frame = fp.model_frame(feats).drop("customer_n_orders", "customer_avg_ticket").join(known, "order_id")
     times = feats.select("order_id", "order_purchase_timestamp", "order_delivered_customer_date")
-    return WalkForward(_experiment(spark, input_dir, config), frame.join(times, "order_id")).results()
+    return model_use.WalkForward(_experiment(spark, input_dir, config), frame.join(times, "order_id")).results()
 
 
 # -- streaming --------------------------------------------------------------

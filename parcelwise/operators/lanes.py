@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelwise.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
+from parcelwise.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, floored_days, micros_between
 from parcelwise.operators.baskets import distinct_items
 from parcelwise.operators.orders import DELIVERED, delivered_orders, with_delivery_label
 
@@ -76,6 +76,32 @@ def lane_delivery_days(orders: DataFrame, items: DataFrame, sellers: DataFrame,
     return totals.join(quantiles, lane).select(*lane, "n_orders", "on_time_share", "median_days", "p90_days", "median_promised_days")
 
 
+def promise_backtest(orders: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per quarter, how delivery dates drawn from past deliveries on the same lanes would have done against the shop's own.
+
+    A lane offers the days within which nine tenths of its orders arrived, of those delivered before the
+    quarter began.  An order takes the longest offer of its lanes; without one, or without an estimate, it is
+    left out.
+    """
+    lane = ["seller_state", "customer_state"]
+    rows = lane_orders(orders, items, sellers, customers).withColumn("quarter", F.trunc(PURCHASED, "quarter"))
+    last = rows.agg(F.max("quarter")).first()[0]
+    # a delivery counts in every quarter that begins after it
+    next_quarter = F.add_months(F.trunc(DELIVERED, "quarter"), 3)
+    later = F.when(next_quarter <= F.lit(last), F.sequence(next_quarter, F.lit(last), F.expr("INTERVAL 3 MONTHS")))
+    past = rows.select(*lane, micros_between(PURCHASED, DELIVERED).alias("took"), F.explode(later).alias("quarter"))
+    offers = values_at_ranks(past, [*lane, "quarter"], "took", {"offer": lambda n: F.ceil(n * 9 / 10)}, MICROS_PER_HOUR)
+    known = rows.where(F.col(ESTIMATED).isNotNull()).join(offers, [*lane, "quarter"])
+    offered = known.groupBy("quarter", "order_id", PURCHASED, DELIVERED, ESTIMATED, "on_time").agg(F.max("offer").alias("offer"))
+    arrival = F.col(PURCHASED) + F.make_dt_interval(secs=(F.col("offer") / 1_000_000).cast("decimal(18,6)"))
+    offered = offered.withColumn("date", F.to_date(arrival).cast("timestamp_ntz"))
+    days = {name: F.avg(micros_between(PURCHASED, until) / float(MICROS_PER_DAY)).alias(name) for name, until in (("shop_days", ESTIMATED), ("lane_days", "date"))}
+    kept = (floored_days("date", DELIVERED) <= 0).cast("double")
+    return offered.groupBy("quarter").agg(
+        F.count("*").alias("n_orders"), F.avg(F.col("on_time").cast("double")).alias("shop_kept_share"), F.avg(kept).alias("lane_kept_share"), *days.values()
+    )
+
+
 LANE_DELIVERY_DAYS_SQL = """
 WITH o AS (
   SELECT DISTINCT order_id, customer_id, order_purchase_timestamp AS bought, order_delivered_customer_date AS delivered,
@@ -95,3 +121,27 @@ SELECT seller_state, customer_state, count(*) AS n_orders, avg(on_time) AS on_ti
        min(days) FILTER (WHERE 10 * place >= 9 * n) AS p90_days, median(promised_days) AS median_promised_days
 FROM r GROUP BY seller_state, customer_state
 """
+
+PROMISE_BACKTEST_SQL = """
+WITH o AS (
+  SELECT DISTINCT order_id, customer_id, order_purchase_timestamp AS bought, order_delivered_customer_date AS delivered,
+         order_estimated_delivery_date AS promised, CAST(date_trunc('quarter', order_purchase_timestamp) AS DATE) AS quarter
+  FROM store_orders WHERE order_delivered_customer_date IS NOT NULL
+), l AS (
+  SELECT DISTINCT o.*, s.seller_state, c.customer_state, epoch_us(delivered) - epoch_us(bought) AS took
+  FROM o JOIN order_items i ON o.order_id = i.order_id JOIN sellers s ON i.seller_id = s.seller_id JOIN customers c ON o.customer_id = c.customer_id
+), p AS (
+  SELECT q.quarter, l.seller_state, l.customer_state, took,
+         row_number() OVER (PARTITION BY q.quarter, l.seller_state, l.customer_state ORDER BY took) AS place,
+         count(*) OVER (PARTITION BY q.quarter, l.seller_state, l.customer_state) AS n
+  FROM l JOIN (SELECT DISTINCT quarter FROM o) q ON l.delivered < q.quarter
+), f AS (SELECT quarter, seller_state, customer_state, min(took) AS offer FROM p WHERE 10 * place >= 9 * n GROUP BY ALL),
+m AS (SELECT l.order_id, l.quarter, l.bought, l.delivered, l.promised, max(f.offer) AS offer
+      FROM l JOIN f ON l.quarter = f.quarter AND l.seller_state = f.seller_state AND l.customer_state = f.customer_state
+      WHERE promised IS NOT NULL GROUP BY l.order_id, l.quarter, l.bought, l.delivered, l.promised),
+d AS (SELECT *, date_trunc('day', bought + to_microseconds(offer)) AS lane_date FROM m)
+SELECT quarter, count(*) AS n_orders, avg(CAST(delivered < promised + INTERVAL 1 DAY AS INTEGER)) AS shop_kept_share,
+       avg(CAST(delivered < lane_date + INTERVAL 1 DAY AS INTEGER)) AS lane_kept_share,
+       avg((epoch_us(promised) - epoch_us(bought)) / 86400000000.0) AS shop_days, avg((epoch_us(lane_date) - epoch_us(bought)) / 86400000000.0) AS lane_days
+FROM d GROUP BY quarter
+"""

@@ -1,25 +1,24 @@
 """What was known when an order was placed: its customer's and sellers' deliveries up to that moment.
 
 Purchases and deliveries of each customer and seller form one timeline, and a purchase reads the running
-totals of the deliveries before it.  A timeline is cut into days: each day's totals are added up first, and
-running totals over days open each day.  So a customer or seller with a large share of all orders is
-spread over as many tasks as it has days.
+totals of the deliveries before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions import safe_ratio
 from parcelwise.operators.baskets import distinct_items
 from parcelwise.operators.orders import DELIVERED, distinct_orders, with_delivery_label
 from parcelwise.operators.payments import order_payment_sums
+from parcelwise.operators.ranking import totals_so_far
 
 PURCHASED = "order_purchase_timestamp"
 
-#: Order of events at the same time: what opens a day, then purchases, then the deliveries they don't know of yet.
-_OPENING, _PURCHASE, _DELIVERY = -1, 0, 1
+#: Order of events at the same time: purchases, then the deliveries they don't know of yet.
+_PURCHASE, _DELIVERY = 0, 1
 
 _FACTS = ("n", "n_late", "n_paid", "paid")
 
@@ -29,16 +28,11 @@ def _known_at_purchase(links: DataFrame, by: list[str]) -> DataFrame:
     events = links.select("*", F.inline(F.array(
         F.struct(F.col(PURCHASED).alias("_time"), F.lit(_PURCHASE).alias("_kind")),
         F.struct(F.col(DELIVERED).alias("_time"), F.lit(_DELIVERY).alias("_kind")),
-    ))).where(F.col("_time").isNotNull()).withColumn("_day", F.to_date("_time"))
-    adds = {c: F.when(F.col("_kind") != _PURCHASE, F.col(c)) for c in _FACTS}
-    daily = events.groupBy(*by, "_day").agg(*[F.sum(x).alias(c) for c, x in adds.items()])
-    earlier = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    opening = daily.select(*by, "_day", F.lit(_OPENING).alias("_kind"), *[F.sum(c).over(earlier).alias(c) for c in _FACTS])
-    so_far = Window.partitionBy(*by, "_day").orderBy(F.col("_time").asc_nulls_first(), "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    ))).where(F.col("_time").isNotNull())
+    known = events.withColumns({f"_{c}": F.when(F.col("_kind") == _DELIVERY, F.col(c)).otherwise(0) for c in _FACTS})
+    known = totals_so_far(known, by, "_time", ["_kind"], [f"_{c}" for c in _FACTS]).where(F.col("_kind") == _PURCHASE)
     own = F.coalesce(F.col(DELIVERED) < F.col(PURCHASED), F.lit(False))  # an order says nothing about itself
-    rows = events.unionByName(opening, allowMissingColumns=True)
-    totals = {f"_{c}": F.coalesce(F.sum(x).over(so_far), F.lit(0)) - F.when(own, F.col(c)).otherwise(0) for c, x in adds.items()}
-    return rows.withColumns(totals).where(F.col("_kind") == _PURCHASE)
+    return known.withColumns({f"_{c}": F.col(f"_{c}_so_far") - F.when(own, F.col(c)).otherwise(0) for c in _FACTS})
 
 
 def purchase_time_history(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:

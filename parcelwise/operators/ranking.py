@@ -155,3 +155,20 @@ def bucketed_totals(rows: DataFrame, order: str, sums: Sequence[str], by: Sequen
     for c in sums:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0)))
     return out.drop(*[f"_off_{c}" for c in sums])
+
+
+def totals_so_far(events: DataFrame, by: Sequence[str], time: str, then: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """For each ``sums`` column add ``<col>_so_far``: its total over the group's events up to and with this one.
+
+    Events are in the order of ``time``, a timestamp that is never null, and the columns ``then``.  Each day of
+    a group is added up first and opens with the total of the days before it, so a group with a large
+    share of all events is spread over as many tasks as it has days.
+    """
+    by = list(by)
+    dated = events.withColumns({"_day": F.to_date(time), "_opening": F.lit(False)})
+    earlier = Window.partitionBy(*by).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = dated.groupBy(*by, "_day").agg(*[F.sum(c).alias(c) for c in sums])
+    opening = daily.select(*by, "_day", F.lit(True).alias("_opening"), *[F.sum(c).over(earlier).alias(c) for c in sums])
+    rows = dated.unionByName(opening, allowMissingColumns=True)
+    so_far = Window.partitionBy(*by, "_day").orderBy(F.desc("_opening"), time, *then).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({f"{c}_so_far": F.sum(c).over(so_far) for c in sums}).where(~F.col("_opening")).drop("_day", "_opening")

@@ -1,6 +1,7 @@
 """Stored hold-out models and what is done with them, with small model settings to stay fast."""
 
 import os
+import random
 import tempfile
 from datetime import date
 
@@ -66,6 +67,23 @@ def test_importance_of_every_feature(experiment):
         assert -1 <= r["f1_drop"] <= 1 and (r["roc_auc"] is None) == (r["roc_auc_drop"] is None)
 
 
+@pytest.mark.parametrize("spread", [1, 6])
+def test_calibrated_chances_never_fall(spark, spread):
+    rng = random.Random(2)
+    scores = [round(rng.random(), 2) for _ in range(300)]
+    cases = [list(zip((0.2, 0.4, 0.6, 0.8), (1, 0, 0, 1))), [(s, int(rng.random() < s)) for s in scores], [(0.5, 1)]]
+    for rows in cases:
+        blocks = []  # pooled while a block's share is not above the one before
+        for score_, labels in sorted({s: [y for t, y in rows if t == s] for s, _ in rows}.items()):
+            blocks.append(([score_], labels))
+            while len(blocks) > 1 and sum(blocks[-2][1]) * len(blocks[-1][1]) >= sum(blocks[-1][1]) * len(blocks[-2][1]):
+                after, before = blocks.pop(), blocks.pop()
+                blocks.append((before[0] + after[0], before[1] + after[1]))
+        want = {s: sum(labels) / len(labels) for held, labels in blocks for s in held}
+        got = model_use.calibrated(spark.createDataFrame(rows, "score double, on_time int").repartition(spread)).collect()
+        assert {r["score"]: r["calibrated"] for r in got} == pytest.approx(want)
+
+
 def test_a_late_delivery_changes_no_earlier_fit(spark, experiment):
     start = date(2022, 7, 1)
     times = experiment.features.select("order_id", "order_purchase_timestamp", "order_delivered_customer_date")

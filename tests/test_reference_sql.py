@@ -4,7 +4,7 @@ import pytest
 from compare import assert_same
 
 from parcelwise import jobs
-from parcelwise.operators import baskets, customers, geo, insights, lanes, orders, payments, prior, quality
+from parcelwise.operators import baskets, customers, geo, insights, lanes, lateness, orders, payments, prior, quality
 from parcelwise.plans import features, rules
 from parcelwise.sources import catalog
 
@@ -56,6 +56,9 @@ CASES = {
     "seller_lateness": (jobs.seller_lateness, insights.SELLER_LATENESS_SQL),
     "purchase_time_history": (jobs.purchase_time_history, prior.PURCHASE_TIME_HISTORY_SQL),
     "lane_delivery_days": (jobs.lane_delivery_days, lanes.LANE_DELIVERY_DAYS_SQL),
+    "promise_backtest": (jobs.promise_backtest, lanes.PROMISE_BACKTEST_SQL),
+    "seller_late_streaks": (jobs.seller_late_streaks, lateness.SELLER_LATE_STREAKS_SQL),
+    "return_after_late_delivery": (jobs.return_after_late_delivery, lateness.RETURN_AFTER_LATE_DELIVERY_SQL),
     "feature_drift": (jobs.feature_drift, jobs.FEATURE_DRIFT_SQL),
     "impute_median": (jobs.impute_median, jobs.IMPUTE_MEDIAN_SQL),
     "standardize": (jobs.standardize, jobs.STANDARDIZE_SQL),
@@ -78,7 +81,8 @@ def test_matches_reference_sql(spark, sf01, name):
                                   "customer_history", "roc_curve_thinned", "model_comparison",
                                   "input_quality_report", "preprocess", "split_sizes",
                                   "review_scores_by_delay", "on_time_by_category", "seller_lateness",
-                                  "purchase_time_history", "lane_delivery_days", "feature_drift"])
+                                  "purchase_time_history", "lane_delivery_days", "feature_drift",
+                                  "promise_backtest", "seller_late_streaks", "return_after_late_delivery"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd), sql, odd)
