@@ -22,22 +22,29 @@ def sketch(text: Column, n_words: int = SHINGLE_WORDS, keep_one_in: int = KEEP_O
     """The sorted 32-bit hashes that ``text`` keeps.
 
     Words are lower-cased and split at ASCII white space.  A text of fewer than ``n_words`` words is
-    one shingle; without words the sketch is empty.  The smallest hash always stays, so a short
-    text with words has a sketch too.
+    one shingle; without words the sketch is empty.  A short text may have no hash below the threshold.
+    Its sketch is then a negative number, made from its smallest hash: it tells such texts apart, but
+    says nothing about what they share with others.
     """
     limit = -(1 << 63) + (1 << 64) // keep_one_in
 
     def kept(shingles: Column) -> Column:
         low = F.filter(shingles, lambda h: h < F.lit(limit))
-        return bound(low, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array_compact(F.array(F.array_min(shingles)))))
+        least = (F.shiftright(F.array_min(shingles), 33) - (1 << 30)).cast("int")
+        return bound(low, lambda found: F.when(
+            F.size(found) > 0, F.transform(found, lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+        ).otherwise(F.array_compact(F.array(least))))
 
-    hashes = bound(shingle_hashes(words(F.lower(F.coalesce(text, F.lit("")))), n_words), kept)
-    return F.sort_array(F.array_distinct(F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))))
+    return F.sort_array(F.array_distinct(bound(shingle_hashes(words(F.lower(F.coalesce(text, F.lit("")))), n_words), kept)))
 
 
 def merged(a: Column, b: Column) -> Column:
     """The sketch of two documents taken together."""
-    return F.sort_array(F.array_union(a, b))
+    def known(both: Column) -> Column:
+        low = F.filter(both, lambda h: h >= 0)
+        return F.when(F.size(low) > 0, low).otherwise(F.array_compact(F.array(F.array_min(both))))
+
+    return F.sort_array(bound(F.array_union(a, b), known))
 
 
 def resemblance(a: Column, b: Column) -> Column:
@@ -50,13 +57,17 @@ def resemblance(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the shingles of ``a`` that ``b`` holds too; 1 if ``a`` is empty."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.lit(1)))
+    """Estimated share of the shingles of ``a`` that ``b`` holds too; 1 if ``a`` is empty or equal to ``b``.
+
+    Null if ``a`` has no hash below the threshold, as nothing is known then.
+    """
+    share = F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.lit(1))
+    return F.when((F.size(a) == 0) | (a == b), 1.0).when(F.get(a, 0) >= 0, share)
 
 
 def printed(hashes: Column) -> Column:
     """A sketch as text: 8 hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 8, "0")), ""))
+    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""))
 
 
 def _count_from(falling: list[int], value: Column) -> Column:

@@ -67,6 +67,19 @@ def test_sketches_merge_and_estimate_containment(spark):
     assert set(row["both"]) <= set(row["whole"]) and len(row["whole"]) - len(row["both"]) <= 4
 
 
+def test_short_passages_in_a_long_text_are_never_taken_for_absent(documents):
+    words = [f"w{i}" for i in range(4000)]
+    passages = [" ".join(words[i * 70 : i * 70 + 7]) for i in range(50)]
+    own, whole = fingerprint.sketch(F.col("text")), fingerprint.sketch(F.lit(" ".join(words)))
+    rows = documents(passages).select(
+        fingerprint.containment(own, whole).alias("inside"), fingerprint.merged(own, whole).alias("both"), whole.alias("whole"),
+        fingerprint.containment(own, own).alias("itself"), fingerprint.printed(own).alias("printed"), fingerprint.merged(own, own).alias("twice"), own.alias("own"),
+    ).collect()
+    assert {r["inside"] for r in rows} == {1.0, None} and {r["itself"] for r in rows} == {1.0}
+    assert all(r["both"] == r["whole"] and r["twice"] == r["own"] for r in rows)
+    assert len({r["printed"] for r in rows}) == 50 and all(len(r["printed"]) % 8 == 0 for r in rows)
+
+
 def test_licenses_are_found_exactly(documents):
     def words(text):
         return re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
