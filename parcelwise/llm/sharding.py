@@ -78,6 +78,14 @@ def load_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{folder}/version={version}")
 
 
+def latest_version(spark: SparkSession, folder: str) -> int | None:
+    """The number of the map's last stored version, if there is one."""
+    version = 0
+    while path_exists(spark, f"{folder}/version={version}/_SUCCESS"):
+        version += 1
+    return version - 1 if version else None
+
+
 def assign(records: DataFrame, slot_map: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``shard`` and ``position``, the record's place in its shard without gaps from 0.
 
@@ -100,9 +108,10 @@ def assign(records: DataFrame, slot_map: DataFrame, totals: DataFrame) -> DataFr
 def shard_documents(documents: DataFrame, folder: str, n_shards: int, n_slots: int = N_SLOTS) -> DataFrame:
     """Deal documents into shards of nearly equal bytes.
 
-    Version 0 of the map in ``folder`` deals the slots in turn; version 1 is edited by the bytes
-    that the slots hold.  A document's size is its text's UTF-8 bytes plus 1; a null text has none.
-    Repeated rows each get a place.  Returns doc_id, size, text_crc32, virtual_slot, shard, position.
+    The latest version of the map in ``folder`` is edited by the bytes that the slots hold now, so few
+    slots move, and stored as the next one.  Without any, version 0 deals the slots in turn.  A
+    document's size is its text's UTF-8 bytes plus 1; a null text has none.  Repeated rows each get
+    a place; other columns are not read, and an empty table gives an empty result.  Returns doc_id, size, text_crc32, virtual_slot, shard, position.
     """
     spark = documents.sparkSession
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -111,8 +120,13 @@ def shard_documents(documents: DataFrame, folder: str, n_shards: int, n_slots: i
     ).withColumn("virtual_slot", slot_of(F.col("doc_id"), F.col("text_crc32"), n_slots=n_slots))
     totals = slot_totals(records)
     known = {r["virtual_slot"]: (r["bytes"], r["rows"]) for r in totals.collect()}
-    first = even_map(n_shards, n_slots)
-    store_map(spark, folder, 0, first)
-    store_map(spark, folder, 1, rebalance(first, {slot: n for slot, (n, _) in known.items()}, n_shards))
+    version = latest_version(spark, folder)
+    if version is None:
+        version = 0
+        store_map(spark, folder, version, even_map(n_shards, n_slots))
+    old = [r["shard"] for r in load_map(spark, folder, version).orderBy("virtual_slot").collect()]
+    if len(old) != n_slots:
+        raise ValueError(f"the map in {folder} has {len(old)} slots, not {n_slots}")
+    store_map(spark, folder, version + 1, rebalance(old, {slot: n for slot, (n, _) in known.items()}, n_shards))
     counted = _numbered(spark, [known.get(slot, (0, 0))[1] for slot in range(n_slots)], "bigint", "rows")
-    return assign(records, load_map(spark, folder, 1), counted)
+    return assign(records, load_map(spark, folder, version + 1), counted)

@@ -19,6 +19,19 @@ def test_shards_are_even_and_places_have_no_gaps(spark, documents):
         assert sorted(own["position"]) == list(range(len(own)))
 
 
+def test_a_second_run_edits_the_stored_map(spark, documents):
+    folder = fresh_folder(spark, "maps")
+    texts = ["x" * (i % 97) for i in range(3000)]
+    runs = [sharding.shard_documents(documents(texts), folder, n).toPandas().set_index("doc_id")["shard"] for n in (4, 4, 5)]
+    assert sharding.latest_version(spark, folder) == 3
+    assert (runs[0].sort_index() == runs[1].sort_index()).mean() > 0.95
+    assert (runs[1].sort_index() == runs[2].sort_index()).mean() > 0.7
+    assert set(runs[2]) == set(range(5))
+    with pytest.raises(ValueError):
+        sharding.shard_documents(documents(texts), folder, 4, n_slots=7)
+    assert sharding.shard_documents(documents([]), fresh_folder(spark, "maps"), 4).count() == 0
+
+
 def test_rebalancing_fills_a_new_shard_and_moves_little():
     sizes = {slot: 100 + slot % 7 for slot in range(400)}
     old = sharding.rebalance(sharding.even_map(4, 400), sizes, 4)
