@@ -33,6 +33,7 @@ from parcelwise.session import input_fingerprint, newest_version, next_version,
 from parcelwise.sources.catalog import Catalog, catalog_row_counts, table_path
 from parcelwise.sources.sinks import read_metrics_csv, write_metrics_csv, write_partitioned
 from parcelwise.streaming.delivered import run_delivered_orders_stream
+from parcelwise.streaming.reviews import run_review_wait_stream
 
 log = logging.getLogger(__name__)
 
@@ -172,6 +173,11 @@ def on_time_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     return insights.on_time_by_category(c["store_orders"], c["order_items"], c["products"], c["category_names"])
 
 
+def late_review_words(spark: SparkSession, input_dir: str) -> DataFrame:
+    cat = _cat(spark, input_dir)
+    return insights.late_review_words(cat["store_orders"], cat["order_reviews"])
+
+
 def seller_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
     c = _cat(spark, input_dir)
     return insights.seller_lateness(c["store_orders"], c["order_items"])
@@ -590,6 +596,13 @@ def delivered_orders_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def review_wait_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Drain orders and reviews as streams; per delivered order and review, the days from delivery to answer."""
+    sources = [table_path(input_dir, t) for t in ("store_orders", "order_reviews")]
+    folder = shared_folder(spark, "streams", f"review_wait_v{STREAM_VERSION}", hashlib.sha1("\n".join(sources).encode()).hexdigest()[:16])
+    return run_review_wait_stream(spark, *sources, folder, max_files_per_trigger=STREAM_FILES_PER_BATCH)
+
+
 _FEATURES_VALUES = ", ".join(f"('{c}', {i})" for i, c in enumerate(fp.NUMERIC_FEATURES))
 _FIT_FEATURES = (f"(SELECT * FROM ({fp.ORDER_FEATURES_SQL}) x "
                  f"WHERE order_purchase_timestamp < TIMESTAMP '{FIT_CUTOFF}')")

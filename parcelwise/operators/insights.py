@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from parcelwise.operators.baskets import distinct_items
-from parcelwise.operators.orders import on_time_label
+from parcelwise.operators.orders import ON_TIME_LABEL_SQL, on_time_label
 
 
 def review_scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -26,6 +30,36 @@ def review_scores_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf(StringType())
+def _composed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
+def message_words(text: Column) -> Column:
+    """The distinct words of a text: runs of letters and combining marks, in lower case and composed form."""
+    return F.array_distinct(F.regexp_extract_all(_composed(F.lower(text)), F.lit(r"([\p{L}\p{M}]+)"), F.lit(1)))
+
+
+def late_review_words(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per word of review messages: late and on-time reviews that hold it, and the ratio of its odds in both.
+
+    Each count has half a review added, so words that only one side uses get a finite ratio.  A review counts
+    once for each order that it is given for.  Words are counted within tasks before they are shuffled.
+    """
+    labels = on_time_label(orders).select("order_id", "on_time")
+    told = reviews.where("order_id IS NOT NULL AND review_comment_message IS NOT NULL")
+    told = told.select("order_id", "review_id", F.col("review_comment_message").alias("message")).distinct().join(labels, "order_id")
+    late, on_time = F.count_if(F.col("on_time") == 0), F.count_if(F.col("on_time") == 1)
+    total = told.agg(late.alias("late"), on_time.alias("on_time")).first()
+    words = told.select("on_time", F.explode(message_words(F.col("message"))).alias("word"))
+    counted = words.groupBy("word").agg(late.alias("n_late"), on_time.alias("n_on_time"))
+
+    def odds(n: str, of: int) -> Column:
+        return (F.col(n) + 0.5) / (F.lit(of) - F.col(n) + 0.5)
+
+    return counted.withColumn("odds_ratio", odds("n_late", total["late"]) / odds("n_on_time", total["on_time"]))
+
+
 def on_time_by_category(orders: DataFrame, items: DataFrame, products: DataFrame,
                         categories: DataFrame) -> DataFrame:
     """Per product category: delivered-order lines, distinct orders and the share of lines on time.
@@ -97,3 +131,13 @@ SELECT l.seller_id, count(*) AS n_lines, count(DISTINCT l.order_id) AS n_orders,
 FROM lines l JOIN lab ON l.order_id = lab.order_id
 GROUP BY l.seller_id
 """
+
+LATE_REVIEW_WORDS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS n, on_time, nfc_normalize(lower(review_comment_message)) AS message
+           FROM (SELECT DISTINCT order_id, review_id, review_comment_message FROM order_reviews WHERE review_comment_message IS NOT NULL) x
+           JOIN ({ON_TIME_LABEL_SQL}) l USING (order_id)),
+t AS (SELECT count(*) FILTER (WHERE on_time = 0) AS a, count(*) FILTER (WHERE on_time = 1) AS b FROM r),
+w AS (SELECT DISTINCT n, on_time, unnest(regexp_extract_all(message, '[\\p{{L}}\\p{{M}}]+')) AS word FROM r),
+c AS (SELECT word, count(*) FILTER (WHERE on_time = 0) AS n_late, count(*) FILTER (WHERE on_time = 1) AS n_on_time FROM w GROUP BY word)
+SELECT word, n_late, n_on_time, ((n_late + 0.5) / (a - n_late + 0.5)) / ((n_on_time + 0.5) / (b - n_on_time + 0.5)) AS odds_ratio FROM c, t
+"""

@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.operators.orders import with_delivery_label
 from parcelwise.sources.schemas import SCHEMAS
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+from parcelwise.streaming.files import drain, read_stream
 
 def labelled_delivered_stream(orders: DataFrame) -> DataFrame:
     """The streaming plan: delivered rows, first copy of each order, label columns.
@@ -36,16 +34,6 @@ def labelled_delivered_stream(orders: DataFrame) -> DataFrame:
     return with_delivery_label(unique).select("order_id", "delivery_delay_days", "on_time")
 
 
-def _stream_source(spark: SparkSession, source: str) -> tuple[str, str | None]:
-    """A file source watches a folder: a single-file table is read as its folder, filtered by name."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and fs.getFileStatus(path).isFile():
-        return path.getParent().toString(), path.getName()
-    return source, None
-
-
 def run_delivered_orders_stream(
     spark: SparkSession,
     source: str,
@@ -58,24 +46,8 @@ def run_delivered_orders_stream(
     The query runs with an available-now trigger, so it drains the source in
     as many micro-batches as the file limit asks for and stops.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    reader = spark.readStream.schema(SCHEMAS["store_orders"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name_filter = _stream_source(spark, source)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
-    stream = labelled_delivered_stream(reader.parquet(folder))
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    orders = read_stream(spark, source, SCHEMAS["store_orders"], max_files_per_trigger)
+    drain(labelled_delivered_stream(orders), sink, checkpoint)
     return spark.read.parquet(sink).select(
         "order_id", F.col("delivery_delay_days").cast("bigint"), F.col("on_time").cast("int")
     )

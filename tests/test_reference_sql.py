@@ -7,6 +7,7 @@ from parcelwise import jobs
 from parcelwise.operators import baskets, customers, geo, insights, lanes, lateness, orders, payments, prior, quality
 from parcelwise.plans import features, rules
 from parcelwise.sources import catalog
+from parcelwise.streaming import reviews
 
 CASES = {
     "order_features": (jobs.feature_table, features.ORDER_FEATURES_SQL),
@@ -51,6 +52,8 @@ CASES = {
     "evaluation_table_sink": (jobs.evaluation_table_sink, rules.EVALUATION_TABLE_COUNTS_SQL),
     "delivered_orders_stream": (jobs.delivered_orders_stream, orders.ON_TIME_LABEL_SQL),
     "split_sizes": (jobs.split_sizes, jobs.SPLIT_SIZES_SQL),
+    "review_wait_stream": (jobs.review_wait_stream, reviews.REVIEW_WAIT_SQL),
+    "late_review_words": (jobs.late_review_words, insights.LATE_REVIEW_WORDS_SQL),
     "review_scores_by_delay": (jobs.review_scores_by_delay, insights.REVIEW_SCORES_BY_DELAY_SQL),
     "on_time_by_category": (jobs.on_time_by_category, insights.ON_TIME_BY_CATEGORY_SQL),
     "seller_lateness": (jobs.seller_lateness, insights.SELLER_LATENESS_SQL),
@@ -81,6 +84,7 @@ def test_matches_reference_sql(spark, sf01, name):
                                   "customer_history", "roc_curve_thinned", "model_comparison",
                                   "input_quality_report", "preprocess", "split_sizes",
                                   "review_scores_by_delay", "on_time_by_category", "seller_lateness",
+                                  "review_wait_stream", "late_review_words",
                                   "purchase_time_history", "lane_delivery_days", "feature_drift",
                                   "promise_backtest", "seller_late_streaks", "return_after_late_delivery"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):

@@ -1,4 +1,4 @@
-"""The delivered-orders stream: late and repeated rows, and restarts."""
+"""The streams of delivered orders and of their reviews: late and repeated rows, and restarts."""
 
 import os
 import tempfile
@@ -7,6 +7,7 @@ from datetime import datetime
 from parcelwise import jobs
 from parcelwise.sources.schemas import SCHEMAS
 from parcelwise.streaming.delivered import run_delivered_orders_stream
+from parcelwise.streaming.reviews import run_review_wait_stream
 
 
 # The orders below are invented for the test.
@@ -47,3 +48,24 @@ def test_job_keeps_its_progress_when_files_arrive(spark):
     _orders(spark, [row("b", datetime(2021, 3, 5), datetime(2021, 3, 9))]).coalesce(1).write.mode("append").parquet(source)
     os.truncate(read, 0)  # a second reading of the first file would fail
     assert {r["order_id"] for r in jobs.delivered_orders_stream(spark, base).collect()} == {"a", "b"}
+
+
+def test_reviews_and_deliveries_meet_whichever_comes_first(spark):
+    base = tempfile.mkdtemp(prefix="parcelwise-stream-")
+    orders, reviews, folder = (os.path.join(base, p) for p in ("orders", "reviews", "out"))
+
+    def arrive(delivered, reviewed):
+        rows = [row(oid, day and datetime(2021, 3, day), None) for oid, day in delivered]
+        _orders(spark, rows).coalesce(1).write.mode("append").parquet(orders)
+        told = [(rid, oid, 4, None, None, datetime(2021, 3, 1), datetime(2021, 3, day)) for rid, oid, day in reviewed]
+        spark.createDataFrame(told, SCHEMAS["order_reviews"]).coalesce(1).write.mode("append").parquet(reviews)
+        got = run_review_wait_stream(spark, orders, reviews, folder, max_files_per_trigger=1)
+        return sorted((r["order_id"], r["review_id"], r["wait_days"]) for r in got.collect())
+
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    # b's review comes before b is delivered, and one review is given for two orders
+    assert arrive([("a", 5), ("a", 5), ("b", None), ("c", 8)], [("r1", "b", 3), ("r2", "c", 10)]) == [("a", None, None), ("c", "r2", 2)]
+    want = [("a", "r2", 4), ("a", "r3", 1), ("b", "r1", -1), ("c", "r2", 2)]
+    assert arrive([("b", 4), ("c", 8)], [("r3", "a", 6), ("r2", "a", 9), ("r2", "c", 10), ("r4", "unknown", 9)]) == want
+    assert arrive([], []) == want
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
