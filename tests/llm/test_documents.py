@@ -98,11 +98,13 @@ def test_licenses_are_found_exactly(documents):
         return re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
 
     every = [t for texts in license_scan.TEMPLATES.values() for t in texts]
+    names = [n for found in license_scan.NAMES.values() for n in found]
     filler = " ".join(f"w{i}" for i in range(50))
-    texts = [f"{filler} {t.upper()} {filler}" for t in every] + [None, "", filler, "license software licensed", "Released under no License. " * 9000]
+    texts = [f"{filler} {t.upper()} {filler}" for t in every + names] + [None, "", filler, "license software licensed", "Released under no License. " * 9000]
     want = set()
     for i, text in enumerate(texts):
         own = words(text or "")
+        want |= {(i, n) for n in names if any(own[k : k + len(words(n))] == words(n) for k in range(len(own)))}
         own = {tuple(own[k : k + 5]) for k in range(len(own) - 4)}
         for t in every:
             t_words = words(t)
@@ -110,7 +112,7 @@ def test_licenses_are_found_exactly(documents):
             if len(parts & own) >= 0.8 * len(parts):
                 want.add((i, t))
     assert {(r["doc_id"], r["template"]) for r in license_scan.scan_licenses(documents(texts)).collect()} == want
-    assert len(want) >= len(every)
+    assert len(want) >= len(every + names)
 
 
 def test_language_of_held_out_texts(spark, sf01):
@@ -146,6 +148,16 @@ def test_relatives_of_a_license_are_told_apart(documents):
         "# SPDX-License-Identifier: LGPL-2.1-or-later": {"LGPL-2.1-or-later"},
         "/* spdx-license-identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT) AND 0BSD. */": {"GPL-2.0-only", "MIT", "0BSD"},
         "SPDX-License-Identifier: none of these AND more": {"none"},
+        "This package is distributed under the MIT License.": {"MIT"},
+        "License: MIT": {"MIT"},
+        '{"name": "x", "license": "BSD-3-Clause"}': {"BSD-3-Clause"},
+        "Licensed under the Apache License 2.0": {"Apache-2.0"},
+        "BSD 3-Clause License": {"BSD-3-Clause"},
+        "BSD 2-Clause License": {"BSD-2-Clause"},
+        "Text: CC BY-SA 4.0": {"CC-BY-SA-4.0"},
+        "GNU GPL v3": {"GPL-3.0"},
+        "GNU LGPL v2.1 or later": {"LGPL-2.1"},
+        "License: see the file beside this one. A license mit einer Klausel, a clause of the lease, a driving license": set(),
     }
     found = license_scan.scan_licenses(documents(list(notices))).collect()
     assert [{r["license"] for r in found if r["doc_id"] == i} for i in range(len(notices))] == list(notices.values())
