@@ -1,12 +1,16 @@
 """Delete passages that later documents repeat from earlier ones.
 
-Every common passage of enough words is made of its shortest runs of neighbouring lines that have enough
-words.  So each run leads to the first document that holds it, whatever other documents hold its single
-lines, and the work grows with the number of lines, however many documents share a passage.
+Documents are aligned in pairs.  Every common passage of enough words is made of its shortest runs of
+neighbouring lines that have enough words, and such runs are rare.  So each run leads to the first
+document that holds it, whatever other documents hold its single lines, and the work grows with the
+number of lines, however many documents share a passage.  The runs that two documents share anchor their
+alignment, as in a patience diff; what is aligned goes from the later one.  A passage that stands
+elsewhere in the later document crosses the others, so it gets an alignment of its own.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,6 +76,57 @@ def _runs(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             start = stop
 
 
+def alignments(places: list[int]) -> list[int]:
+    """Deal anchors to as few alignments as possible, each with rising ``places`` in the earlier document.
+
+    The anchors come in the order of the later document.  Each goes where the last place is the
+    nearest below its own, as in patience sorting; returns the number of each one's alignment.
+    """
+    tops: list[int] = []  # the negative last place of each alignment, which rises from one to the next
+    dealt = []
+    for place in places:
+        chosen = bisect_right(tops, -place)
+        tops[chosen : chosen + 1] = [-place]
+        dealt.append(chosen)
+    return dealt
+
+
+_BLOCK = "struct<source:bigint,first_line:int,last_line:int,source_first:int,source_last:int>"
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align each document's anchors with each of their sources, and join neighbouring ones into blocks."""
+    for batch in batches:
+        anchors = batch.column("anchors")
+        fields = anchors.flatten().flatten()
+        source, first, last, source_first, source_last = (f.to_numpy().astype(np.int64) for f in fields)
+        row = np.repeat(np.arange(len(anchors)), anchors.value_lengths().to_numpy())
+        order = np.lexsort((-last, source_first, first, source, row))
+        # of runs that begin at the same lines, the longest holds the others
+        keys = np.stack([row, source, first, source_first])[:, order]
+        order = order[np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])[: len(order)]]
+        row, source, first, last, source_first, source_last = (x[order] for x in (row, source, first, last, source_first, source_last))
+        pair = np.cumsum(np.concatenate([[0], (np.diff(row) != 0) | (np.diff(source) != 0)]))[: len(row)]
+        alignment = np.zeros(len(row), np.int64)
+        crossing = np.unique(pair[1:][(np.diff(pair) == 0) & (np.diff(source_first) <= 0)])
+        for begin, end in zip(np.searchsorted(pair, crossing), np.searchsorted(pair, crossing, side="right")):
+            alignment[begin:end] = alignments(source_first[begin:end].tolist())
+        order = np.lexsort((first, alignment, pair))
+        row, source, first, last, source_first, source_last, pair, alignment = (
+            x[order] for x in (row, source, first, last, source_first, source_last, pair, alignment)
+        )
+        # within an alignment the shortest runs end in the order in which they begin
+        apart = (np.diff(pair) != 0) | (np.diff(alignment) != 0) | (first[1:] > last[:-1] + 1) | (np.diff(first - source_first) != 0)
+        begins = np.flatnonzero(np.concatenate([[True], apart])[: len(row)])
+        last, source_last = (np.maximum.reduceat(x, begins) if len(begins) else x for x in (last, source_last))
+        lines = [pa.array(x.astype(np.int32)) for x in (first[begins], last, source_first[begins], source_last)]
+        values = pa.StructArray.from_arrays([pa.array(source[begins]), *lines], ["source", "first_line", "last_line", "source_first", "source_last"])
+        ends = np.searchsorted(row[begins], np.arange(len(anchors) + 1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_hash"), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "text_hash", "blocks"]
+        )
+
+
 def _lines(text: Column) -> Column:
     """The hash and the number of words of each line, as two arrays."""
     def counted(lines: Column) -> Column:
@@ -81,6 +136,26 @@ def _lines(text: Column) -> Column:
     return bound(F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r"))), counted)
 
 
+def repeated_blocks(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Which lines of each document stand in one of lower doc_id, and where: doc_id, text_hash, blocks.
+
+    Each block is a stretch of aligned lines, counted from 0: source (the earlier document), first_line and
+    last_line, and source_first and source_last, its place there.  Documents without any have no row.
+    See :func:`drop_repeated_lines` for what counts.
+    """
+    named = documents.filter("text IS NOT NULL AND doc_id IS NOT NULL")
+    lines = named.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), _lines(F.col("text")).alias("lines"))
+    runs = lines.select("doc_id", "text_hash", "lines.*").mapInArrow(
+        lambda batches: _runs(min_words, batches), "doc_id bigint, text_hash bigint, run bigint, first_line int, last_line int"
+    )
+    runs = written(runs, "line_runs")
+    place = F.struct(F.col("doc_id").alias("source"), F.col("first_line").alias("source_first"), F.col("last_line").alias("source_last"))
+    held = runs.groupBy("run").agg(F.min(place).alias("held"), F.max("doc_id").alias("last")).filter("held.source < last").drop("last")
+    anchor = F.struct("held.source", "first_line", "last_line", "held.source_first", "held.source_last")
+    anchors = spread_join(runs, held, "run").filter("doc_id > held.source").groupBy("doc_id", "text_hash").agg(F.collect_set(anchor).alias("anchors"))
+    return anchors.mapInArrow(_blocks, f"doc_id bigint, text_hash bigint, blocks array<{_BLOCK}>")
+
+
 def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete, from each document, passages that a document of lower doc_id has as well.
 
@@ -90,16 +165,9 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     lines_dropped and words_dropped.  Null texts, and rows without a doc_id, stay as they are; rows
     that share a doc_id count as one document, so they delete nothing from each other.
     """
-    named = documents.filter("text IS NOT NULL AND doc_id IS NOT NULL")
-    lines = named.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), _lines(F.col("text")).alias("lines"))
-    runs = lines.select("doc_id", "text_hash", "lines.*").mapInArrow(
-        lambda batches: _runs(min_words, batches), "doc_id bigint, text_hash bigint, run bigint, first_line int, last_line int"
-    )
-    runs = written(runs, "line_runs")
-    held = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
-    repeated = spread_join(runs, held, "run").filter("doc_id > first")
-    gone = repeated.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line"))))).alias("_gone")
+    stretches = F.transform("blocks", lambda b: F.sequence(b["first_line"], b["last_line"]))
+    gone = repeated_blocks(documents, min_words).select(
+        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.array_sort(F.array_distinct(F.flatten(stretches))).alias("_gone")
     )
 
     # this list grows with the documents, so it is never broadcast

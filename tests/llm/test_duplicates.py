@@ -127,3 +127,50 @@ def test_rows_that_share_a_doc_id_lose_only_their_own_repeats(spark):
     rows = [(1, passage), (2, f"own\n{passage}"), (2, "own\nother"), (None, passage)]
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == [(0, passage), (1, passage), (2, "own"), (2, "own\nother")]
+
+
+def test_passages_that_any_earlier_document_has_go(documents):
+    rng = random.Random(8)
+    known = [" ".join(f"{chr(97 + i)}{k}" for k in range(1 + i % 12)) for i in range(20)]
+    texts = []
+    for _ in range(60):
+        lines = [rng.choice(known) for _ in range(rng.randrange(12))]
+        if texts:  # lines of one or two others, in any order
+            for _ in range(rng.randrange(3)):
+                other = rng.choice(texts).split("\n")
+                start = rng.randrange(len(other))
+                lines[rng.randrange(len(lines) + 1) : 0] = other[start : start + rng.randrange(8)]
+        texts.append("\n".join(x for x in lines if x))
+
+    def passages(text):
+        """Each run of lines with at least ten words, and its place."""
+        lines = text.split("\n")
+        spans = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)]
+        return [(tuple(lines[i:j]), i, j) for i, j in spans if len(" ".join(lines[i:j]).split()) >= 10]
+
+    seen, want = set(), []
+    for text in texts:
+        own = passages(text)
+        gone = {k for run, i, j in own if run in seen for k in range(i, j)}
+        want.append("\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone))
+        seen |= {run for run, _, _ in own}
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(texts)).collect()}
+    assert [got[i] for i in range(60)] == want
+    for r in line_dedup.repeated_blocks(documents(texts)).collect():
+        for b in r["blocks"]:
+            own, source = texts[r["doc_id"]].split("\n"), texts[b["source"]].split("\n")
+            assert b["source"] < r["doc_id"]
+            assert own[b["first_line"] : b["last_line"] + 1] == source[b["source_first"] : b["source_last"] + 1]
+
+
+def test_aligned_blocks_tell_their_place_in_the_earlier_document(documents):
+    lines = [f"line {i} of a passage that several documents hold word for word" for i in range(6)]
+    texts = ["\n".join(["start", *lines]), "\n".join([*lines[3:], "own line", *lines[:3]])]
+    (row,) = line_dedup.repeated_blocks(documents(texts)).collect()
+    assert sorted(map(tuple, row["blocks"])) == [(0, 0, 2, 4, 6), (0, 4, 6, 1, 3)]
+
+
+def test_anchors_are_dealt_to_few_rising_alignments():
+    assert line_dedup.alignments([1, 2, 3]) == [0, 0, 0]
+    assert line_dedup.alignments([3, 2, 1]) == [0, 1, 2]
+    assert line_dedup.alignments([4, 5, 1, 6, 2, 2]) == [0, 0, 1, 0, 1, 2]
