@@ -79,13 +79,42 @@ def test_near_duplicate_vectors(spark):
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     alike = unit @ unit.T >= 0.95 - 1e-12
     want = components(range(len(rows)), list(zip(*np.nonzero(alike))))
-    for block in (4096, 20):
-        got = vector_dup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), block=block).collect()
+    for blocks in (None, 1, 4):
+        got = vector_dup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), blocks=blocks).collect()
         assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == {
             i: (int(alike[i].sum()) - 1 if i < len(vectors) else 0, want[i], want[i] == i) for i, _ in rows
         }
 
 
+def test_pairs_that_codes_leave_open_are_decided_in_full(spark):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=24)
+    centre /= np.linalg.norm(centre)
+    sideways = rng.normal(size=(150, 24))
+    sideways -= np.outer(sideways @ centre, centre)
+    sideways /= np.linalg.norm(sideways, axis=1)[:, None]
+    cosines = 0.95 + rng.uniform(-1e-4, 1e-4, 150)  # far closer to the threshold than codes can tell
+    vectors = np.vstack([centre, cosines[:, None] * centre + np.sqrt(1 - cosines**2)[:, None] * sideways])
+    codes = vector_dup.quantised(vectors)
+    _, _, sure = vector_dup.tile_pairs(codes.rows(slice(0, 1)), codes.rows(slice(1, None)), 0.95)
+    assert len(sure) == 150 and not sure.any()
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    alike = vectors @ vectors.T >= 0.95
+    for blocks in (1, 3):
+        got = {r["vec_id"]: r["n_links"] for r in vector_dup.near_duplicate_vectors(rows, blocks=blocks).collect()}
+        assert got == {i: int(alike[i].sum()) - 1 for i in range(151)}
+
+
+def test_vectors_are_sent_once_for_many_rows():
+    assert vector_dup.n_blocks(0, 1, 8) == vector_dup.n_blocks(4096, 64, 8) == 1
+    assert vector_dup.n_blocks(50_000, 64, 8) == vector_dup.n_blocks(100_000, 64, 8) == 5
+    assert vector_dup.n_blocks(65_536 * 30, 64, 8) == 30
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert vector_dup.near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
 def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(7, 7), (50, 50), (61, 60)] * 2
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
