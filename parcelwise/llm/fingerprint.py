@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwise.llm.expressions import bound, shingle_hashes, words
+from parcelwise.llm.store import written
 
 SHINGLE_WORDS = 5
 #: One shingle hash in so many is kept.
 KEEP_ONE_IN = 4
 #: Text that one sorted group of neighbouring documents holds, about.
 GROUP_BYTES = 8 << 20
+#: Such groups, about, at most; beyond 8 TB of text they grow instead.
+MOST_GROUPS = 1_000_000
+#: Ranges of ids that are cut into groups one by one, at most.
+MOST_RANGES = 1000
 
 
 def sketch(text: Column, n_words: int = SHINGLE_WORDS, keep_one_in: int = KEEP_ONE_IN) -> Column:
@@ -70,38 +75,57 @@ def printed(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), ""))
 
 
-def _count_from(falling: list[int], value: Column) -> Column:
-    """How many of the ``falling`` numbers are at least ``value``: a binary search in a small array."""
-    if not falling:
-        return F.lit(0)
-    array = F.array(*[F.lit(n).cast("long") for n in falling])
-    steps = [1 << i for i in reversed(range(len(falling).bit_length()))]
+def _count_from(falling: Column, value: Column, most: int) -> Column:
+    """How many of the ``falling`` numbers, at most ``most``, are at least ``value``: a binary search."""
+    steps = [1 << i for i in reversed(range(most.bit_length()))]
     return F.aggregate(
-        F.array(*map(F.lit, steps)), F.lit(0), lambda at, s: F.when(F.get(array, at + s - 1) >= value, at + s).otherwise(at)
+        F.array(*map(F.lit, steps)), F.lit(0), lambda at, s: F.when(F.get(falling, at + s - 1) >= value, at + s).otherwise(at)
     )
 
 
+def _literals(numbers: list[int]) -> Column:
+    return F.array(*[F.lit(n).cast("long") for n in numbers])
+
+
 def with_next(documents: DataFrame, columns: list[str], group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Add ``next_<column>`` for each of ``columns``: that of the document with the next lower doc_id.
 
     After the lowest comes the highest.  Rows without a doc_id count as the lowest; equal ids follow
-    each other by text.  Documents meet their neighbour in groups cut at some of the ids, each
-    of bounded size; the first row of a group is also lent to the group before it.  So texts are
-    shuffled once and never sorted as a whole.
+    each other by text.  Documents meet their neighbour in groups of about ``group_bytes`` of text (more
+    beyond ``MOST_GROUPS``, and never less than one text); the first row of a group is also lent to the
+    group before it.  So texts are shuffled once and never sorted as a whole.
+
+    Groups are cut in two steps, on ids and sizes alone: a bounded number of ranges with about equally
+    many rows, then each range where its running size passes a multiple of ``group_bytes``.
     """
-    order = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    total = documents.agg(F.sum(F.octet_length("text")).alias("n"), F.max(order).alias("top")).first()
-    groups = max(1, round((total["n"] or 0) / group_bytes))
-    shares = [i / groups for i in range(1, groups)]
-    cuts = [0 if total["top"] is None else total["top"]]
-    if shares:
-        found = documents.agg(F.percentile_approx(order, shares, max(10_000, 20 * groups)).alias("at")).first()["at"]
-        cuts += sorted({*found} - {*cuts}, reverse=True)
-    # group g holds the ids from cuts[g] down to just above cuts[g + 1]
-    group = _count_from(cuts[1:], order)
-    first = order == F.element_at(F.array(*[F.lit(c).cast("long") for c in cuts]), group + 1)
-    own, before = F.struct(group.alias("at"), F.lit(False).alias("lent")), F.struct(((group + len(cuts) - 1) % len(cuts)).alias("at"), F.lit(True).alias("lent"))
-    placed = documents.select("*", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))).alias("_group"))
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    sizes = written(documents.select(order.alias("id"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("bytes")), "text_sizes")
+    total = sizes.agg(F.sum("bytes").alias("bytes"), F.max("id").alias("top")).first()
+    group_bytes = max(group_bytes, (total["bytes"] or 0) // MOST_GROUPS)
+    n_ranges = min(MOST_RANGES, (total["bytes"] or 0) // group_bytes + 1)
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    inner = sizes.agg(F.percentile_approx("id", shares, 20 * MOST_RANGES).alias("at")).first()["at"] if shares else []
+    tops = _literals(sorted({*inner, total["top"] or 0}, reverse=True))
+
+    # group i of a range holds the ids from cuts[i] down to just above cuts[i + 1]
+    ranged = sizes.withColumn("range", _count_from(tops, F.col("id"), n_ranges) - 1)
+    passed = F.sum("bytes").over(Window.partitionBy("range").orderBy(F.desc("id")))
+    groups = ranged.select("range", "id", F.floor(passed / group_bytes).alias("group")).groupBy("range", "group").agg(F.max("id").alias("top"))
+    cuts = written(groups.groupBy(F.col("range").alias("_range")).agg(F.sort_array(F.collect_list("top"), asc=False).alias("_cuts")), "cuts")
+    counts = {r["_range"]: r["n"] for r in cuts.select("_range", F.size("_cuts").alias("n")).collect()}  # one for each range
+    before = [sum(n for r, n in counts.items() if r < at) for at in range(n_ranges + 1)]
+
+    # the cuts are at most MOST_GROUPS + MOST_RANGES numbers, so they can be broadcast
+    placed = documents.withColumn("_range", _count_from(tops, order, n_ranges) - 1).join(F.broadcast(cuts), "_range")
+    within = _count_from(F.col("_cuts"), order, MOST_GROUPS + MOST_RANGES) - 1
+
+    def dealt(within: Column) -> Column:
+        group = F.get(_literals(before), F.col("_range")) + within
+        own = F.struct(group.alias("at"), F.lit(False).alias("lent"))
+        lent = F.struct(((group + before[-1] - 1) % max(1, before[-1])).alias("at"), F.lit(True).alias("lent"))
+        return F.when(order == F.get("_cuts", within), F.array(own, lent)).otherwise(F.array(own))
+
+    placed = placed.withColumn("_groups", bound(within, dealt)).select(*documents.columns, F.explode("_groups").alias("_group"))
     downwards = Window.partitionBy("_group.at").orderBy("_group.lent", F.desc_nulls_last("doc_id"), "text")
     return (
         placed.select("*", *[F.lead(c).over(downwards).alias(f"next_{c}") for c in columns]).filter("NOT _group.lent").drop("_group")

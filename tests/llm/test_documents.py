@@ -1,5 +1,6 @@
 """Sharding, fingerprints, license scans and language identification."""
 
+import random
 import re
 
 import pytest
@@ -68,6 +69,18 @@ def test_neighbours_meet_across_groups(documents):
     assert {r["doc_id"]: r["next_text"] for r in rows} == {i: f"text {(i - 1) % 300}" for i in range(300)}
 
 
+def test_neighbours_of_long_texts_repeated_ids_and_gaps(spark):
+    rng = random.Random(5)
+    ids = [rng.randrange(10**12) for _ in range(150)] + [7, 7, 7, None, None, -5]
+    rows = [(i, rng.choice(["", "short", "long " * rng.randrange(400)]) + str(n)) for n, i in enumerate(ids)]
+    down = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    want = {r[1]: after[1] for r, after in zip(down, down[1:] + down[:1])}
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for group_bytes in (1, 700, 1 << 20):
+        got = fingerprint.with_next(frame, ["text"], group_bytes=group_bytes).collect()
+        assert len(got) == len(rows) and {r["text"]: r["next_text"] for r in got} == want
+
+
 def test_sketches_merge_and_estimate_containment(spark):
     part, rest = " ".join(f"p{i}" for i in range(400)), " ".join(f"r{i}" for i in range(8000))
     whole = F.lit(f"{part} {rest}")
