@@ -17,6 +17,10 @@ def test_no_python_or_cartesian(plan):
         assert bad not in plan
 
 
+def test_lines_are_not_copied_for_distinct_counts(plan):
+    assert "Expand" not in plan
+
+
 def test_delivered_filter_reaches_scan(plan):
     assert "PushedFilters: [IsNotNull(order_delivered_customer_date)" in plan
 
