@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from parcelwise.operators import preprocess
 from parcelwise.operators.preprocess import (
     FeatureLayout, approx_medians, class_weights, exact_medians, flatten_features, one_hot_slots, preprocessor,
     scaling_stats,
@@ -25,6 +26,20 @@ def test_exact_median_matches_sorting(spark):
         assert med[c] == pytest.approx(want, rel=1e-15)
 
 
+def test_medians_rank_few_values(spark, monkeypatch):
+    ranked, pick = [], preprocess._middle_values
+    monkeypatch.setattr(preprocess, "_middle_values", lambda values: ranked.append(values.count()) or pick(values))
+    df = spark.range(50_001).select((F.col("id") * 7919 % 50_001).cast("double").alias("x"), (F.col("id") % 2).alias("y"))
+    assert {tuple(r) for r in exact_medians(df, ["x", "y"]).collect()} == {("x", 25_000.0), ("y", 0.0)}
+    assert sum(ranked) < 1000
+
+
+def test_median_beyond_the_estimated_bounds(spark, monkeypatch):
+    monkeypatch.setattr(preprocess, "NEAR_MEDIAN", (0.1, 0.5))
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0), (10.0, None)], "x double, y double")
+    assert {tuple(r) for r in exact_medians(df, ["x", "y"]).collect()} == {("x", 2.5), ("y", 5.0)}
+
+
 def test_all_null_column_is_dropped(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None)], "x double, y double")
     assert [r["feature"] for r in exact_medians(df, ["x", "y"]).collect()] == ["x"]
