@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import tempfile
 from datetime import date
 
@@ -58,6 +59,16 @@ def test_shuffling_moves_one_feature_at_a_time(experiment):
         assert all(r[c] == own[r["order_id"]][c] for c in model_use.FEATURES if c != "avg_seller_customer_km")
 
 
+def test_shuffled_features_can_be_compiled(spark, experiment, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        model_use.with_shuffled_features(experiment.rows, 42).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes, above which the JVM only interprets a method
+
+
 def test_importance_of_every_feature(experiment):
     got = model_use.feature_importance(experiment).collect()
     assert {(r["model"], r["feature"]) for r in got} == {(m, f) for m in MODEL_NAMES for f in model_use.FEATURES}
